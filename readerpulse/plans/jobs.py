@@ -190,3 +190,126 @@ def churn_rate_by_product(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 def churn_rate_by_band(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     r = _run(spark, root, as_of)
     return reports.churn_rate_by_band(r.dashboard, r.spec)
+
+
+# ---- ingest and data quality -------------------------------------------------
+
+def hits_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.sources import ingest
+    r = _run(spark, root, DEFAULT_AS_OF)
+    return ingest.ingest_hits(r.store, r.hits)
+
+
+def accounts_ingest(spark: SparkSession, root: str, lo=None, hi=None) -> DataFrame:
+    from readerpulse.sources import ingest
+    r = _run(spark, root, DEFAULT_AS_OF)
+    lo = as_of_date(lo) if lo else r.spec.as_of - dt.timedelta(days=98)
+    hi = as_of_date(hi) if hi else r.spec.as_of - dt.timedelta(days=1)
+    return ingest.ingest_accounts(r.store, r.accounts, lo, hi)
+
+
+def hits_incremental_load(spark: SparkSession, root: str, cutoffs=None, state: str | None = None) -> DataFrame:
+    """Load hits in arrival-time batches; progress is kept per input folder."""
+    import xxhash
+
+    from readerpulse.sources import ingest
+    r = _run(spark, root, DEFAULT_AS_OF)
+    tag = state or xxhash.xxh64_hexdigest(root.rstrip("/"))
+    loader = ingest.IncrementalHitsLoader(r.store, f"hits_incremental_{tag}", f"hits_incremental_log_{tag}")
+    cuts = cutoffs or ingest.daily_cutoffs(spark, r.hits)
+    return loader.run(r.hits, cuts)
+
+
+def hits_exact_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import quality
+    return quality.exact_dedupe(_run(spark, root, DEFAULT_AS_OF).hits)
+
+
+def hits_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import quality
+    r = _run(spark, root, DEFAULT_AS_OF)
+    return quality.hits_quality_report(r.hits, r.spec)
+
+
+def accounts_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import quality
+    return quality.accounts_quality_report(_run(spark, root, DEFAULT_AS_OF).accounts)
+
+
+def late_hits_report(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import quality
+    return quality.late_hits_report(_run(spark, root, DEFAULT_AS_OF).hits)
+
+
+def subscription_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import quality
+    return quality.subscription_status_changes(_run(spark, root, DEFAULT_AS_OF).accounts)
+
+
+def subscriber_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import quality
+    return quality.subscriber_daily_counts(_run(spark, root, DEFAULT_AS_OF).accounts)
+
+
+# ---- activity analytics ------------------------------------------------------
+
+def product_weekly_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import activity
+    return activity.product_weekly_kpis(_run(spark, root, as_of).master)
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import activity
+    r = _run(spark, root, DEFAULT_AS_OF)
+    return activity.daily_active_users(r.hits, r.spec)
+
+
+def section_reach_weekly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import activity
+    r = _run(spark, root, as_of)
+    return activity.section_reach_weekly(r.daily_sections, r.reads)
+
+
+def top_articles_by_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import activity
+    return activity.top_articles_by_section(_run(spark, root, as_of).reads)
+
+
+def article_dwell(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import activity
+    r = _run(spark, root, as_of)
+    return activity.article_dwell(r.window_hits, r.dimension)
+
+
+def device_mix_per_user(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import activity
+    return activity.device_mix_per_user(_run(spark, root, as_of).window_hits)
+
+
+def engagement_streaks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import activity
+    r = _run(spark, root, as_of)
+    return activity.engagement_streaks(usage.weekly_usage_all(r.activity), r.spec)
+
+
+def cohort_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import activity
+    r = _run(spark, root, as_of)
+    return activity.cohort_retention(usage.weekly_usage_all(r.activity))
+
+
+# ---- approximate -------------------------------------------------------------
+
+def approx_weekly_active_users(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import approx
+    return approx.approx_weekly_active_users(_run(spark, root, as_of).window_hits)
+
+
+def approx_section_reach(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from readerpulse.operators import approx
+    return approx.approx_section_reach(_run(spark, root, as_of).daily_sections)
+
+
+def approx_top_articles(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.operators import approx
+    return approx.approx_top_articles(_run(spark, root, DEFAULT_AS_OF).hits)
