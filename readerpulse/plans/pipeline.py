@@ -183,10 +183,47 @@ def sampled_subscriber_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_
                                seed: int = 42) -> DataFrame:
     """Every engagement row of a reproducible uniform sample of users.
 
-    A user is chosen when a 64-bit hash of (seed, userid), mapped to [0, 1),
+    A user is chosen when a 64-bit hash of (seed, userid), reduced to 53 bits and scaled to [0, 1),
     falls below `fraction`: independent per user, the same on every run, and
     computed row by row with no shuffle.
     """
     rows = EngagementRun.open(spark, root, as_of).rollup
-    u = (F.xxhash64(F.lit(seed), F.col("userid")).cast("decimal(20,0)") + F.lit(2 ** 63)) / F.lit(2.0 ** 64)
-    return rows.where(u.cast("double") < fraction)
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("userid")), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
+    return rows.where(u < fraction)
+
+
+def churn_model_train(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Out-of-fold churn scores for every labelled four-week subscriber row."""
+    from readerpulse.operators import models
+    rows = models.training_rows(EngagementRun.open(spark, root, as_of).rollup)
+    return models.churn_out_of_fold(rows)
+
+
+def churn_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, lead_days: int = 28) -> DataFrame:
+    """Train on the run `lead_days` earlier, save the model under its training
+    date, and score this run's subscribers."""
+    from readerpulse.operators import models
+    d = as_of_date(as_of)
+    trained_on = d - dt.timedelta(days=lead_days)
+    past = EngagementRun.open(spark, root, trained_on)
+    model = models.train_churn_model(models.training_rows(past.rollup))
+    model.write().overwrite().save(past.store.path(f"models/churn_{trained_on.strftime('%Y%m%d')}"))
+    now = EngagementRun.open(spark, root, d)
+    return models.score_churn(model, models.training_rows(now.rollup))
+
+
+def engagement_segments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    from readerpulse.operators import models
+    rows = models.training_rows(EngagementRun.open(spark, root, as_of).rollup)
+    return models.engagement_segments(rows, k=k)
+
+
+def engagement_band_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
+    """Cut points and band shares of the last `weeks` weekly runs, with drift flags."""
+    from readerpulse.operators import models
+    runs = [EngagementRun.open(spark, root, d) for d in default_backfill_dates(as_of, weeks)]
+    cuts, bands_ = runs[0].cuts, runs[0].metric_bands
+    for r in runs[1:]:
+        cuts = cuts.unionByName(r.cuts)
+        bands_ = bands_.unionByName(r.metric_bands)
+    return models.band_drift(cuts, bands_)
