@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.operators import reports, usage
+from readerpulse.operators import reports
 from readerpulse.plans.run import DEFAULT_AS_OF, EngagementRun, as_of_date
 from readerpulse.sources.sinks import TableStore, export_csv
 from readerpulse.spec import ALL_MEMBER, WIDE_ORDER
@@ -98,7 +98,7 @@ def engagement_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, export_t
         if stop_after == name:
             raise RunStopped(name)
 
-    store.overwrite(usage.usage_with_dwell(run.activity, run.spec), "usage_master")
+    run.master
     run.horizon
     step("usage")
     run.metric_bands

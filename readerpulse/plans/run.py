@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from readerpulse.operators import bands, churn, reports, sections, usage
@@ -30,6 +31,7 @@ class EngagementRun:
         self.spec = spec
         self.store = store or TableStore(spark)
         self.materialize = materialize
+        self._cached: list[DataFrame] = []
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **kw) -> "EngagementRun":
@@ -37,13 +39,31 @@ class EngagementRun:
         return cls(spark, root, RunSpec(as_of=as_of_date(as_of), **spec_kw), **kw)
 
     # ---- helpers -------------------------------------------------------
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if self.materialize:
+    def _keep(self, df: DataFrame, name: str, store: bool = True) -> DataFrame:
+        """Share an intermediate read by several later steps.
+
+        In a whole run it is written to the table store and read back; in a
+        single job it is cached (memory, spilling to disk), and a lost block
+        is recomputed from its lineage.
+        """
+        if self.materialize and store:
             return self.store.overwrite(df, name)
-        return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop this run's cached intermediates."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        return self.store.overwrite(df, name)
+        """Write a result table (replacing it) and return it as stored; the
+        run's caches are no longer needed once the table is written."""
+        out = self.store.overwrite(df, name)
+        self.release()
+        return out
 
     # ---- inputs --------------------------------------------------------
     @cached_property
@@ -69,11 +89,12 @@ class EngagementRun:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return self._keep(usage.weekly_activity(self.window_hits, self.spec), "weekly_activity")
+        return self._keep(usage.weekly_activity(self.window_hits, self.spec), "weekly_activity", store=False)
 
     @cached_property
     def master(self) -> DataFrame:
-        return usage.usage_with_dwell(self.activity, self.spec)
+        return self._keep(usage.usage_with_dwell(self.activity, self.spec), "usage_master", store=True) \
+            if self.materialize else usage.usage_with_dwell(self.activity, self.spec)
 
     @cached_property
     def horizon(self) -> DataFrame:
@@ -113,7 +134,7 @@ class EngagementRun:
     @cached_property
     def dimension(self) -> DataFrame:
         return self._keep(sections.section_dimension(self.web_sections, self.tablet_sections),
-                          "section_dimension")
+                          "section_dimension", store=False)
 
     @cached_property
     def reads(self) -> DataFrame:
@@ -121,7 +142,7 @@ class EngagementRun:
 
     @cached_property
     def daily_sections(self) -> DataFrame:
-        return self._keep(sections.section_daily_counts(self.reads, self.spec), "section_daily_counts")
+        return self._keep(sections.section_daily_counts(self.reads, self.spec), "section_daily_counts", store=False)
 
     @cached_property
     def daily_sections_wide(self) -> DataFrame:
