@@ -337,3 +337,161 @@ ALL = {
     "engagement_rollup_history": ENGAGEMENT_ROLLUP_SQL,
     "engagement_current": ENGAGEMENT_ROLLUP_SQL,
 }
+
+# ---- raw data, quality and activity ---------------------------------------------
+
+HIT_COLUMNS = ("customer_id, activity_date, product, session_id, event_type, previous_hit_page_name, is_comment, "
+               "is_share, is_save_add, is_save_remove, is_video_play, is_video_complete, time_spent_secs, "
+               "content_id, hit_ts, loaded_ts")
+
+HITS_INGEST_SQL = "SELECT * FROM hits WHERE customer_id IS NOT NULL AND product IS NOT NULL"
+
+ACCOUNTS_INGEST_SQL = f"""SELECT *, CASE WHEN regexp_matches(substr(contractStartDate, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+    THEN try_strptime(substr(contractStartDate, 1, 10), '%Y-%m-%d')::DATE END AS cstart,
+  (regexp_matches(substr(contractStartDate, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+    AND try_strptime(substr(contractStartDate, 1, 10), '%Y-%m-%d') IS NOT NULL) IS TRUE AS start_valid
+FROM account_days WHERE snapshot_date BETWEEN {AS_OF} - 98 AND {AS_OF} - 1"""
+
+HITS_EXACT_DEDUPE_SQL = f"SELECT {HIT_COLUMNS}, CAST(count(*) AS BIGINT) AS copies FROM hits GROUP BY ALL"
+
+HITS_QUALITY_REPORT_SQL = f"""SELECT activity_date, CAST(count(*) AS BIGINT) AS hits,
+  CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS null_customer,
+  CAST(count(*) FILTER (WHERE product IS NULL) AS BIGINT) AS null_product,
+  CAST(count(*) FILTER (WHERE product IS NOT NULL AND lower(product) NOT IN ({_products})) AS BIGINT) AS unknown_product,
+  CAST(count(*) FILTER (WHERE event_type IS NULL) AS BIGINT) AS null_event_type,
+  CAST(count(*) FILTER (WHERE is_comment IS NULL) AS BIGINT) AS null_flags,
+  CAST(count(*) FILTER (WHERE time_spent_secs IS NULL OR time_spent_secs <= 0) AS BIGINT) AS bad_dwell,
+  CAST(count(*) FILTER (WHERE loaded_ts > hit_ts + INTERVAL 24 HOUR) AS BIGINT) AS late,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hits h2 WHERE h2.activity_date = h.activity_date)) AS BIGINT) AS repeated
+FROM hits h GROUP BY activity_date"""
+
+ACCOUNTS_QUALITY_REPORT_SQL = """SELECT snapshot_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT subscriptionId) AS BIGINT) AS subscriptions,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM account_days a2 WHERE a2.snapshot_date = a.snapshot_date)) AS BIGINT) AS repeated,
+  CAST(count(*) FILTER (WHERE subscriptionStatusCode IS NULL OR subscriptionStatusCode NOT IN ('Active', 'Cancelled', 'Lapsed', 'Pending')) AS BIGINT) AS odd_status,
+  CAST(count(*) FILTER (WHERE mpc IS NULL OR substr(mpc, 1, 2) NOT IN ('MP', 'TI')) AS BIGINT) AS bad_pack,
+  CAST(count(*) FILTER (WHERE printOrDigiFlag IS NULL OR printOrDigiFlag NOT IN ('Digital', 'Digi-Print', 'Print')) AS BIGINT) AS bad_type,
+  CAST(count(*) FILTER (WHERE contractStartDate IS NULL OR contractStartDate = '') AS BIGINT) AS no_start,
+  CAST(count(*) FILTER (WHERE contractStartDate <> '' AND NOT (regexp_matches(substr(contractStartDate, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+      AND try_strptime(substr(contractStartDate, 1, 10), '%Y-%m-%d') IS NOT NULL) IS TRUE) AS BIGINT) AS bad_start
+FROM account_days a GROUP BY snapshot_date"""
+
+LATE_HITS_REPORT_SQL = """SELECT activity_date, CAST(loaded_ts AS DATE) AS load_date,
+  CAST(datediff('day', activity_date, CAST(loaded_ts AS DATE)) AS BIGINT) AS days_late,
+  CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT customer_id) AS BIGINT) AS users
+FROM hits WHERE CAST(loaded_ts AS DATE) > activity_date GROUP BY 1, 2"""
+
+SUBSCRIPTION_STATUS_CHANGES_SQL = """WITH d AS (SELECT subscriptionId, snapshot_date, max(subscriptionStatusCode) AS status, max(cpn) AS cpn
+  FROM account_days GROUP BY 1, 2),
+s AS (SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(status) OVER w AS prev_status
+  FROM d WINDOW w AS (PARTITION BY subscriptionId ORDER BY snapshot_date))
+SELECT subscriptionId, snapshot_date, cpn, prev_date, prev_status, status FROM s
+WHERE prev_date IS NOT NULL AND status IS DISTINCT FROM prev_status"""
+
+SUBSCRIBER_DAILY_COUNTS_SQL = """SELECT snapshot_date, printOrDigiFlag,
+  CAST(count(DISTINCT subscriptionId) AS BIGINT) AS active_subscriptions,
+  CAST(count(DISTINCT cpn) AS BIGINT) AS active_customers,
+  CAST(count(DISTINCT cpn) FILTER (WHERE substr(mpc, 1, 2) IN ('MP', 'TI') AND contractStartDate <> '') AS BIGINT) AS eligible_customers
+FROM account_days WHERE subscriptionStatusCode = 'Active' GROUP BY 1, 2"""
+
+DAILY_ACTIVE_USERS_SQL = f"""WITH k AS (SELECT *, {DEVICE} AS Device FROM hits
+  WHERE customer_id IS NOT NULL AND lower(product) IN ({_products}))
+SELECT activity_date, Device, CAST(count(DISTINCT customer_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS hits,
+  CAST(count(DISTINCT session_id) AS BIGINT) AS sessions FROM k GROUP BY 1, 2
+UNION ALL
+SELECT activity_date, 'All', CAST(count(DISTINCT customer_id) AS BIGINT), CAST(count(*) AS BIGINT),
+  CAST(count(DISTINCT session_id) AS BIGINT) FROM k GROUP BY 1"""
+
+PRODUCT_WEEKLY_KPIS_SQL = f"""WITH {MASTER_CTE}
+SELECT period_active, Product, CAST(count(DISTINCT userid) AS BIGINT) AS users,
+  CAST(coalesce(sum(events), 0) AS BIGINT) AS events, CAST(coalesce(sum(views), 0) AS BIGINT) AS views,
+  CAST(coalesce(sum(views_from_search), 0) AS BIGINT) AS views_from_search,
+  CASE WHEN coalesce(sum(views), 0) <> 0 THEN coalesce(sum(views_from_search), 0) / sum(views) END AS search_share,
+  CAST(coalesce(sum(video_starts), 0) AS BIGINT) AS video_starts, CAST(coalesce(sum(video_completes), 0) AS BIGINT) AS video_completes,
+  CASE WHEN coalesce(sum(video_starts), 0) <> 0 THEN coalesce(sum(video_completes), 0) / sum(video_starts) END AS completion_rate,
+  coalesce(sum(dwell_mins), 0) AS dwell_mins
+FROM master GROUP BY 1, 2"""
+
+SECTION_REACH_WEEKLY_SQL = f"""WITH {DAILY_CTE}
+SELECT d.period_active, d.final_Section, CAST(count(DISTINCT d.userid) FILTER (WHERE d.art_cnt > 0) AS BIGINT) AS readers,
+  CAST((SELECT count(DISTINCT r.Key) FROM reads r WHERE r.period_active = d.period_active AND r.final_Section = d.final_Section) AS BIGINT) AS articles,
+  CAST(sum(d.art_cnt) AS BIGINT) AS reads
+FROM daily d GROUP BY 1, 2"""
+
+TOP_ARTICLES_BY_SECTION_SQL = f"""WITH {READS_CTE},
+k AS (SELECT final_Section, Key, count(DISTINCT userid) AS readers,
+        count(DISTINCT (userid, activity_date)) AS reads FROM reads WHERE Key IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY final_Section ORDER BY readers DESC, reads DESC, Key) AS rank FROM k)
+SELECT final_Section, CAST(rank AS BIGINT) AS rank, Key, CAST(readers AS BIGINT) AS readers, CAST(reads AS BIGINT) AS reads
+FROM r WHERE rank <= 10"""
+
+ARTICLE_DWELL_SQL = f"""WITH {WINDOW_CTE}, {DIM_CTE}
+SELECT content_id AS Key, CAST(count(DISTINCT customer_id) AS BIGINT) AS readers,
+  CAST(count(*) FILTER (WHERE event_type = '0') AS BIGINT) AS views,
+  coalesce(round(sum(time_spent_secs) FILTER (WHERE time_spent_secs > 0) / 60.0), 0) AS dwell_mins,
+  CAST((SELECT count(*) FROM dim WHERE dim.Key = win.content_id) AS BIGINT) AS sections
+FROM win WHERE content_id IN (SELECT Key FROM dim) GROUP BY content_id"""
+
+DEVICE_MIX_PER_USER_SQL = f"""WITH {WINDOW_CTE},
+g AS (SELECT customer_id AS userid,
+  CAST(count(*) FILTER (WHERE {DEVICE} = 'Mobile') AS BIGINT) AS mobile_events,
+  CAST(count(*) FILTER (WHERE {DEVICE} = 'Tablet') AS BIGINT) AS tablet_events,
+  CAST(count(*) FILTER (WHERE {DEVICE} = 'Desktop') AS BIGINT) AS desktop_events,
+  CAST(count(DISTINCT product) AS BIGINT) AS n_products FROM win GROUP BY 1)
+SELECT userid, mobile_events, tablet_events, desktop_events,
+  CAST((mobile_events > 0)::INT + (tablet_events > 0)::INT + (desktop_events > 0)::INT AS BIGINT) AS n_devices,
+  CASE WHEN mobile_events >= tablet_events AND mobile_events >= desktop_events THEN 'Mobile'
+       WHEN tablet_events >= desktop_events THEN 'Tablet' ELSE 'Desktop' END AS primary_device, n_products
+FROM g"""
+
+ENGAGEMENT_STREAKS_SQL = f"""WITH {WINDOW_CTE},
+wk AS (SELECT DISTINCT customer_id AS userid, period_active, roll_cont_weeks FROM win),
+isl AS (SELECT *, roll_cont_weeks / 7 + row_number() OVER (PARTITION BY userid ORDER BY period_active) AS island FROM wk),
+runs AS (SELECT userid, island, count(*) AS len, min(roll_cont_weeks) AS end_offset FROM isl GROUP BY 1, 2)
+SELECT r.userid, CAST(sum(len) AS BIGINT) AS active_weeks, CAST(max(len) AS BIGINT) AS longest_streak,
+  CAST(coalesce(max(len) FILTER (WHERE end_offset = 14), 0) AS BIGINT) AS current_streak,
+  (SELECT min(period_active) FROM wk WHERE wk.userid = r.userid) AS first_week,
+  (SELECT max(period_active) FROM wk WHERE wk.userid = r.userid) AS last_week
+FROM runs r GROUP BY r.userid"""
+
+COHORT_RETENTION_SQL = f"""WITH {WINDOW_CTE},
+wk AS (SELECT DISTINCT customer_id AS userid, period_active FROM win),
+c AS (SELECT userid, min(period_active) AS cohort_week FROM wk GROUP BY 1),
+sz AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_week, wk.period_active, CAST(datediff('day', c.cohort_week, wk.period_active) / 7 AS BIGINT) AS weeks_since,
+  CAST(sz.cohort_size AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS users, count(*) / sz.cohort_size AS retention
+FROM wk JOIN c USING (userid) JOIN sz USING (cohort_week) GROUP BY c.cohort_week, wk.period_active, sz.cohort_size"""
+
+ALL.update({
+    "hits_ingest": HITS_INGEST_SQL,
+    "accounts_ingest": ACCOUNTS_INGEST_SQL,
+    "hits_exact_dedupe": HITS_EXACT_DEDUPE_SQL,
+    "hits_quality_report": HITS_QUALITY_REPORT_SQL,
+    "accounts_quality_report": ACCOUNTS_QUALITY_REPORT_SQL,
+    "late_hits_report": LATE_HITS_REPORT_SQL,
+    "subscription_status_changes": SUBSCRIPTION_STATUS_CHANGES_SQL,
+    "subscriber_daily_counts": SUBSCRIBER_DAILY_COUNTS_SQL,
+    "daily_active_users": DAILY_ACTIVE_USERS_SQL,
+    "product_weekly_kpis": PRODUCT_WEEKLY_KPIS_SQL,
+    "section_reach_weekly": SECTION_REACH_WEEKLY_SQL,
+    "top_articles_by_section": TOP_ARTICLES_BY_SECTION_SQL,
+    "article_dwell": ARTICLE_DWELL_SQL,
+    "device_mix_per_user": DEVICE_MIX_PER_USER_SQL,
+    "engagement_streaks": ENGAGEMENT_STREAKS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "hits_incremental_load": HITS_INGEST_SQL,
+    "engagement_restart": ENGAGEMENT_ROLLUP_SQL,
+})
+
+_sec_out = ", ".join(f"CAST(coalesce(s.\"{section_column(lab)}\", 0) AS BIGINT) AS \"{section_column(lab)}\"" for lab in section_labels())
+_roll_cols = ["userid", "period_current", "Product_usage_duration", "Device", "Device_type", "Product", "recency"]
+for _m in METRICS:
+    _roll_cols += [f"{_m.prefix}_value", f"{_m.prefix}_cat"]
+_roll_select = ", ".join(f"r.{c}" for c in _roll_cols)
+SECTION_HISTORY_SQL = f"""WITH {ROLLUP_CTE}, {HSEC_CTE.replace(WINDOW_CTE + ',', '', 1)}
+SELECT {_roll_select}, r.C_contract_start_date AS contract_start_date, r.C_Tenure_days AS Tenure_days,
+  r.C_Tenure_months AS Tenure_months, r.C_Tenure_years AS Tenure_years, r.mpc_current, r.mpc_type_current,
+  r.outcome_churn, {_sec_out}
+FROM rollup r LEFT JOIN hsec s ON s.userid = r.userid AND s.Product_usage_duration = r.Product_usage_duration
+WHERE r.Product = 'All'"""
+ALL["section_history"] = SECTION_HISTORY_SQL

@@ -72,8 +72,11 @@ def engagement_current_export(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
             .option("nullValue", "").option("escape", '"').csv(folder))
 
 
-def section_history(run: EngagementRun, rollup_today: DataFrame, append: bool = False) -> DataFrame:
-    rows = reports.section_rollup(rollup_today, run.horizon_sections, run.spec.as_of)
+def section_history_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, append: bool = False) -> DataFrame:
+    """This run's all-products engagement rows with their 28 section counts,
+    published into the section history; returns the run's partition."""
+    run = EngagementRun.open(spark, root, as_of)
+    rows = reports.section_rollup(run.rollup, run.horizon_sections, run.spec.as_of)
     return publish_history(run.store, rows, SECTION_HISTORY, run.spec.as_of, append)
 
 

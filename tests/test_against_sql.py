@@ -11,6 +11,7 @@ from .compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from .conftest import data_dir
 
 NAMES = sorted(ALL)
+RENAMED = {"section_history": pipeline.section_history_table}
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,7 @@ def con(sf_root):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf_root, con, name):
-    job = getattr(jobs, name, None) or getattr(pipeline, name)
+    job = RENAMED.get(name) or getattr(jobs, name, None) or getattr(pipeline, name)
     df = job(spark, sf_root)
     cols = df.columns
     assert_same_rows(rows_of_spark(df, cols), rows_of_duck(con, ALL[name], cols), name)
