@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import xxhash
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (root or f"{tables_root(spark)}/_checkpoints").rstrip("/")
 
 
+def stream_checkpoint(spark: SparkSession, name: str, source: str, output: str) -> str:
+    """Checkpoint folder of one stream: specific to its source and its output,
+    so two stores or two landing folders never share progress."""
+    tag = xxhash.xxh64_hexdigest(f"{source.rstrip('/')}|{output.rstrip('/')}")[:16]
+    return f"{checkpoint_root(spark)}/{name}-{tag}"
+
+
 def hits_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(HITS).option("maxFilesPerTrigger", files_per_trigger)
             .option("latestFirst", False).parquet(landing))
@@ -59,7 +68,7 @@ def stream_hits_ingest(spark: SparkSession, landing: str, name: str = "stream_hi
                        store: TableStore | None = None) -> DataFrame:
     """Load every arrived file into `{name}_clean` (by day) and `{name}_quarantine`."""
     store = store or TableStore(spark)
-    ck = f"{checkpoint_root(spark)}/{name}"
+    ck = stream_checkpoint(spark, name, landing, store.path(name))
     accepted, rejected = split_hits(hits_stream(spark, landing, files_per_trigger))
     q1 = (accepted.writeStream.format("parquet").partitionBy("activity_date")
           .option("path", store.path(f"{name}_clean")).option("checkpointLocation", f"{ck}/clean")
@@ -88,12 +97,12 @@ class PartialsSink:
         batch.unpersist()
 
 
-def run_partials(spark: SparkSession, stream: DataFrame, name: str,
+def run_partials(spark: SparkSession, landing: str, stream: DataFrame, name: str,
                  partials: Callable[[DataFrame], dict[str, DataFrame]], store: TableStore | None = None) -> str:
     store = store or TableStore(spark)
     path = store.path(f"{name}_partials")
     q = (stream.writeStream.foreachBatch(PartialsSink(path, partials))
-         .option("checkpointLocation", f"{checkpoint_root(spark)}/{name}")
+         .option("checkpointLocation", stream_checkpoint(spark, name, landing, path))
          .trigger(availableNow=True).start())
     _run_available(q)
     return path
@@ -136,7 +145,7 @@ def merge_weekly_usage(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_weekly_usage(spark: SparkSession, landing: str, name: str = "stream_weekly_usage",
                         files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, _known(hits_stream(spark, landing, files_per_trigger)), name, weekly_usage_partials)
+    path = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, weekly_usage_partials)
     return merge_weekly_usage(spark, path)
 
 
@@ -168,7 +177,7 @@ def merge_daily_users(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_daily_active_users(spark: SparkSession, landing: str, name: str = "stream_daily_users",
                               files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, _known(hits_stream(spark, landing, files_per_trigger)), name, daily_users_partials)
+    path = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, daily_users_partials)
     return merge_daily_users(spark, path)
 
 
@@ -192,7 +201,7 @@ def merge_articles(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_article_reads(spark: SparkSession, landing: str, name: str = "stream_article_reads",
                          files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, _known(hits_stream(spark, landing, files_per_trigger)), name, article_partials)
+    path = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, article_partials)
     return merge_articles(spark, path)
 
 
@@ -225,7 +234,7 @@ def merge_sessions(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_session_summary(spark: SparkSession, landing: str, name: str = "stream_sessions",
                            files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, hits_stream(spark, landing, files_per_trigger), name, session_partials)
+    path = run_partials(spark, landing, hits_stream(spark, landing, files_per_trigger), name, session_partials)
     return merge_sessions(spark, path)
 
 
@@ -251,7 +260,7 @@ def stream_late_hits_monitor(spark: SparkSession, landing: str, name: str = "str
          .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
     q = (late_hours(hits_stream(spark, landing, files_per_trigger)).writeStream.outputMode("update")
-         .foreachBatch(write).option("checkpointLocation", f"{checkpoint_root(spark)}/{name}")
+         .foreachBatch(write).option("checkpointLocation", stream_checkpoint(spark, name, landing, path))
          .trigger(availableNow=True).start())
     _run_available(q)
     updates = spark.read.parquet(path)
