@@ -27,11 +27,8 @@ CUT_PLACES = 9
 
 def unpivot_metrics(horizon: DataFrame, spec: RunSpec) -> DataFrame:
     """One row per horizon row and metric with a value greater than zero."""
-    pairs = F.array(*[
-        F.struct(F.lit(m.name).alias("metric_name"), F.col(m.source).cast("double").alias("metric_value"))
-        for m in spec.metrics
-    ])
-    long = horizon.select(*LONG_IDS, F.inline(pairs))
+    values = horizon.selectExpr(*LONG_IDS, *[f"CAST({m.source} AS DOUBLE) AS `{m.name}`" for m in spec.metrics])
+    long = values.unpivot(list(LONG_IDS), [m.name for m in spec.metrics], "metric_name", "metric_value")
     return long.where(F.col("metric_value") > 0)
 
 
@@ -122,21 +119,18 @@ WIDE_IDS = ("userid", "period_current", "Product_usage_duration", "Device", "Dev
 def metrics_wide(bands: DataFrame, spec: RunSpec) -> DataFrame:
     """One row per user, horizon and product that has an Active Days row.
 
-    A pivot by conditional aggregation over a fixed metric list (no self-joins,
-    no extra job to discover pivot values). A missing metric is 0 and Low.
+    A pivot over the fixed metric list (no self-joins, no extra job to
+    discover pivot values). A missing metric is 0 and Low.
     """
     by_prefix = {m.prefix: m for m in spec.metrics}
+    keys = ["userid", "period_current", "Product_usage_duration", "Device", "Device_Type", "Product", "recency"]
+    wide = (bands.groupBy(*keys).pivot("metric_name", [m.name for m in spec.metrics])
+            .agg(F.first("metric_value").alias("v"), F.first("metric_value_bin").alias("c")))
     anchor = spec.metrics[0].name
-    aggs = [F.max(F.when(F.col("metric_name") == anchor, 1)).alias("_anchor")]
+    out = ["userid", "period_current", "Product_usage_duration", "Device", "Device_Type AS Device_type", "Product",
+           "recency"]
     for prefix in WIDE_ORDER:
-        m = by_prefix[prefix]
-        is_m = F.col("metric_name") == m.name
-        aggs.append(F.max(F.when(is_m, F.col("metric_value"))).alias(f"{prefix}_value"))
-        aggs.append(F.max(F.when(is_m, F.col("metric_value_bin"))).alias(f"{prefix}_cat"))
-    keys = ["userid", "period_current", "Product_usage_duration", "Device", "Device_Type", "Product"]
-    wide = bands.groupBy(*keys).agg(F.max("recency").alias("recency"), *aggs)
-    out = [F.col(k) for k in keys[:4]] + [F.col("Device_Type").alias("Device_type"), F.col("Product"), F.col("recency")]
-    for prefix in WIDE_ORDER:
-        out.append(F.coalesce(F.col(f"{prefix}_value"), F.lit(0.0)).alias(f"{prefix}_value"))
-        out.append(F.coalesce(F.col(f"{prefix}_cat"), F.lit(BAND_LOW)).alias(f"{prefix}_cat"))
-    return wide.where(F.col("_anchor") == 1).select(*out)
+        name = by_prefix[prefix].name
+        out.append(f"coalesce(`{name}_v`, 0D) AS {prefix}_value")
+        out.append(f"coalesce(`{name}_c`, '{BAND_LOW}') AS {prefix}_cat")
+    return wide.where(F.col(f"`{anchor}_v`").isNotNull()).selectExpr(*out)

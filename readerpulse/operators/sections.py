@@ -5,8 +5,8 @@ the read join after a size check (the hot article then costs nothing extra);
 past the limit the join shuffles and adaptive execution splits the hot key.
 Daily counts use a single distinct count, which Spark plans as a dedupe on
 (user, day, section, article) before the final count, so a heavy user's
-articles spread over many tasks. The 28-section pivot is one conditional
-aggregate over a fixed label list.
+articles spread over many tasks. The 28-section pivot runs over a fixed
+label list.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import classify_section, final_section, lit_date, week_end, week_offset
+from readerpulse.operators.usage import horizon_membership
 from readerpulse.plans.sizing import broadcast_if_small
 from readerpulse.sources.readers import between_dates
 from readerpulse.spec import RunSpec, section_column, section_labels
@@ -99,35 +100,29 @@ def section_columns() -> list[str]:
 
 
 def section_daily_wide(daily: DataFrame, spec: RunSpec) -> DataFrame:
-    """One row per user and day with a count column per section (0 when absent)."""
-    aggs = [
-        F.coalesce(F.sum(F.when(F.col("final_Section") == label, F.col("art_cnt"))), F.lit(0))
-        .cast("long").alias(section_column(label))
-        for label in section_labels()
-    ]
-    wide = daily.groupBy(*SECTION_IDS).agg(*aggs)
+    """One row per user and day with a count column per section (0 when absent).
+
+    A pivot over the fixed label list: Spark plans it as one aggregate, with
+    no job to discover values and no join per section.
+    """
+    labels = list(section_labels())
+    wide = (daily.groupBy(*SECTION_IDS).pivot("final_Section", labels).sum("art_cnt")
+            .toDF(*SECTION_IDS, *section_columns()).na.fill(0, section_columns()))
     if spec.drop_unanchored:
         news = section_column("News")
         for label in ("Weekend", "World"):
             c = section_column(label)
             wide = wide.withColumn(c, F.when(F.col(news) > 0, F.col(c)).otherwise(F.lit(0).cast("long")))
-    return wide.select(*SECTION_IDS, *section_columns())
+    return wide
 
 
 def horizon_sections(daily_wide: DataFrame, spec: RunSpec) -> DataFrame:
+    """Section counts per user and horizon: each day is tagged with the
+    horizons its week belongs to and the counts are summed once."""
     cols = section_columns()
-    aggs = []
-    for h in spec.horizons:
-        inside = (F.col("roll_cont_weeks") >= 14) & (F.col("roll_cont_weeks") <= h.max_offset)
-        aggs.append(F.count(F.when(inside, 1)).alias(f"h{h.weeks}_days"))
-        aggs += [F.sum(F.when(inside, F.col(c))).alias(f"h{h.weeks}_{c}") for c in cols]
-    per_user = daily_wide.groupBy("userid", "period_current").agg(*aggs)
-    stacked = per_user.select("userid", "period_current", F.inline(F.array(*[
-        F.struct(
-            F.col(f"h{h.weeks}_days").alias("days"),
-            F.lit(h.label).alias("Product_usage_duration"),
-            *[F.col(f"h{h.weeks}_{c}").cast("long").alias(c) for c in cols],
-        )
-        for h in spec.horizons
-    ])))
-    return stacked.where(F.col("days") > 0).select("userid", "period_current", "Product_usage_duration", *cols)
+    tagged = daily_wide.select("userid", "period_current", *cols,
+                               F.explode(horizon_membership(spec)).alias("weeks"))
+    named = tagged.groupBy("userid", "period_current", "weeks").agg(*[F.sum(c).alias(c) for c in cols])
+    return named.selectExpr("userid", "period_current",
+                            "concat('Recent ', weeks, ' week usage') AS Product_usage_duration",
+                            *[f"`{c}`" for c in cols])

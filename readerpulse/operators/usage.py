@@ -6,8 +6,9 @@ user and week, with dwell seconds summed in the same pass, so the weekly
 usage, weekly dwell and the usage-with-dwell master are all slices of one
 aggregate and no join is needed between them. Distinct days come from a 7-bit
 weekday mask OR-ed per week (a plain, map-side-combinable aggregate); only
-sessions need a distinct count. The horizons are conditional sums over the
-weekly rows in one more aggregate, then stacked.
+sessions need a distinct count. For the horizons each weekly row is tagged
+with the (at most four) horizons it belongs to and summed in one more
+aggregate.
 """
 
 from __future__ import annotations
@@ -182,33 +183,36 @@ HORIZON_COLUMNS = (
 )
 
 
+def horizon_membership(spec: RunSpec) -> F.Column:
+    """The horizons (in weeks) a weekly row belongs to: offset <= 7(n+1)."""
+    weeks = ", ".join(str(h.weeks) for h in spec.horizons)
+    return F.expr(f"filter(array({weeks}), n -> roll_cont_weeks BETWEEN 14 AND 7 * (n + 1))")
+
+
+def horizon_literal(spec: RunSpec, field: str) -> str:
+    """SQL map literal from horizon weeks to one of its fields."""
+    pairs = ", ".join(f"{h.weeks}, {float(getattr(h, field))}D" for h in spec.horizons)
+    return f"map({pairs})"
+
+
 def horizon_usage(master: DataFrame, spec: RunSpec) -> DataFrame:
     """Usage per user, device, product and horizon from the weekly master.
 
-    One aggregate per (user, device, product) computes every horizon with
-    conditional sums; the horizons are then stacked, keeping those with at
-    least one weekly row.
+    Each weekly row is replicated into the horizons it belongs to (at most
+    four, before the map-side partial aggregate) and one aggregate sums them;
+    sums of all-null weeks stay null.
     """
-    keys = ["userid", "period_current", "Device", "Device_Type", "Product"]
-    aggs = []
-    for h in spec.horizons:
-        inside = F.col("roll_cont_weeks") <= h.max_offset
-        aggs.append(F.count(F.when(inside, 1)).alias(f"h{h.weeks}_rows"))
-        aggs.append(F.min(F.when(inside, F.col("Recency"))).alias(f"h{h.weeks}_recency"))
-        for out, src in HORIZON_SUMS:
-            aggs.append(F.sum(F.when(inside, F.col(src))).alias(f"h{h.weeks}_{out}"))
-    wide = master.where(F.col("roll_cont_weeks") >= 14).groupBy(*keys).agg(*aggs)
-
-    per_horizon = []
-    for h in spec.horizons:
-        p = f"h{h.weeks}_"
-        per_horizon.append(F.struct(
-            F.col(p + "rows").alias("rows"),
-            F.lit(h.label).alias("Product_usage_duration"),
-            F.col(p + "recency").alias("recency"),
-            *[F.col(p + out).alias(out) for out, _ in HORIZON_SUMS],
-            (F.round(F.col(p + "weekend") / F.lit(float(h.weekend_days)), 2) * 100).alias("weekend_pct"),
-            (F.round(F.col(p + "weekday") / F.lit(float(h.weekday_days)), 2) * 100).alias("weekday_pct"),
-        ))
-    stacked = wide.select(*keys, F.inline(F.array(*per_horizon)))
-    return stacked.where(F.col("rows") > 0).select(*HORIZON_COLUMNS)
+    keys = ["userid", "period_current", "Device", "Device_Type", "Product", "weeks"]
+    tagged = master.select("*", F.explode(horizon_membership(spec)).alias("weeks"))
+    named = tagged.groupBy(*keys).agg(F.min("Recency").alias("recency"),
+                                      *[F.sum(src).alias(out) for out, src in HORIZON_SUMS])
+    return named.selectExpr(
+        "userid", "period_current",
+        "concat('Recent ', weeks, ' week usage') AS Product_usage_duration",
+        "Device", "Device_Type", "Product", "recency", "active_days", "weekend",
+        f"round(weekend / element_at({horizon_literal(spec, 'weekend_days')}, weeks), 2) * 100 AS weekend_pct",
+        "weekday",
+        f"round(weekday / element_at({horizon_literal(spec, 'weekday_days')}, weeks), 2) * 100 AS weekday_pct",
+        "events", "sessions", "views", "views_from_search", "comments", "shares", "favourite_adds",
+        "favourite_removes", "video_starts", "video_completes", "dwell_mins",
+    )
