@@ -134,3 +134,31 @@ def metrics_wide(bands: DataFrame, spec: RunSpec) -> DataFrame:
         out.append(f"coalesce(`{name}_v`, 0D) AS {prefix}_value")
         out.append(f"coalesce(`{name}_c`, '{BAND_LOW}') AS {prefix}_cat")
     return wide.where(F.col(f"`{anchor}_v`").isNotNull()).selectExpr(*out)
+
+
+def wide_bands(horizon: DataFrame, cuts: DataFrame, spec: RunSpec) -> DataFrame:
+    """The wide metrics table straight from the horizon rows.
+
+    Equivalent to pivoting the banded long rows, without shuffling them: the
+    cut points are pivoted per cohort (a table bounded by horizons, products
+    and devices), broadcast after a size check, and each metric's band is an
+    expression on the horizon row. A value that is not positive has no long
+    row, so it shows as 0 and Low.
+    """
+    keys = [c for c in COHORT if c != "metric_name"]
+    names = [m.name for m in spec.metrics]
+    cut_wide = (cuts.groupBy(*keys).pivot("metric_name", names)
+                .agg(F.first("metric_value_low_pct").alias("lo"), F.first("metric_value_high_pct").alias("hi")))
+    joined = horizon.join(broadcast_if_small(cut_wide, "cohort cut points"), keys, "left")
+    by_prefix = {m.prefix: m for m in spec.metrics}
+    out = [F.col(c) for c in ("userid", "period_current", "Product_usage_duration", "Device")]
+    out += [F.col("Device_Type").alias("Device_type"), F.col("Product"), F.col("recency")]
+    for prefix in WIDE_ORDER:
+        m = by_prefix[prefix]
+        v = F.col(m.source).cast("double")
+        positive = v > 0
+        out.append(F.when(positive, v).otherwise(F.lit(0.0)).alias(f"{prefix}_value"))
+        cat = band(v, F.col(f"`{m.name}_lo`"), F.col(f"`{m.name}_hi`"))
+        out.append(F.when(positive, cat).otherwise(F.lit(BAND_LOW)).alias(f"{prefix}_cat"))
+    anchor = by_prefix[WIDE_ORDER[0]].source
+    return joined.where(F.col(anchor) > 0).select(*out)

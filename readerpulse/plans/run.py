@@ -107,7 +107,7 @@ class EngagementRun:
 
     @cached_property
     def cuts(self) -> DataFrame:
-        return bands.cohort_percentiles(self.long_metrics, self.spec)
+        return self._keep(bands.cohort_percentiles(self.long_metrics, self.spec), "cohort_percentiles", store=False)
 
     @cached_property
     def metric_bands(self) -> DataFrame:
@@ -115,7 +115,7 @@ class EngagementRun:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return bands.metrics_wide(self.metric_bands, self.spec)
+        return bands.wide_bands(self.horizon, self.cuts, self.spec)
 
     # ---- churn ---------------------------------------------------------
     @cached_property

@@ -134,3 +134,12 @@ def test_outcomes_read_accounts_once(run):
     cold = EngagementRun.open(run.spark, run.root)
     from readerpulse.operators import churn
     assert _scans(churn.horizon_outcome(cold.accounts, cold.spec)) == 1
+
+
+def test_wide_from_horizon_equals_pivot_of_long_rows(run):
+    from readerpulse.operators import bands
+    pivoted = bands.metrics_wide(run.metric_bands, run.spec)
+    direct = bands.wide_bands(run.horizon, run.cuts, run.spec)
+    assert pivoted.columns == direct.columns
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted(map(tuple, pivoted.collect()), key=key) == sorted(map(tuple, direct.collect()), key=key)
