@@ -7,7 +7,7 @@ value can be passed through a whole run and reused for a backfill.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The product names the engagement jobs accept, compared after lower-casing
 # (white space is not trimmed, so a trailing space makes a name unknown).
@@ -84,7 +84,7 @@ class Horizon:
 
     Weekly rows with week offset 14 .. 7*(weeks+1) belong to it. `weekend_days`
     and `weekday_days` are the coverage denominators (the 12-week ones are for
-    13 weeks, a definition kept as published).
+    13 weeks, a deliberate definition).
     """
 
     weeks: int
@@ -162,11 +162,11 @@ class RunSpec:
     """Everything a run needs besides its inputs.
 
     `as_of` is the run date; every window is derived from it. The option
-    fields reproduce published behaviour that the defaults correct:
-    `all_dwell=False` zeroes the all-products dwell, `all_label` renames the
-    'All' outcome horizon, `section_offset='day'` ages section rows by day
-    instead of by week, `drop_unanchored=True` drops Weekend and World counts
-    on days without a News read.
+    fields switch to alternative definitions: `all_dwell=False` leaves the
+    all-products rows without dwell, `all_label` renames the 'All' outcome
+    horizon, `section_offset='day'` ages section rows by day instead of by
+    week, `drop_unanchored=True` zeroes Weekend and World counts on days
+    without a News read.
     """
 
     as_of: dt.date
@@ -184,7 +184,6 @@ class RunSpec:
     all_label: str = ALL_HORIZON_LABEL
     section_offset: str = "week"
     drop_unanchored: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def window(self) -> tuple[dt.date, dt.date]:
