@@ -141,14 +141,15 @@ def wide_bands(horizon: DataFrame, cuts: DataFrame, spec: RunSpec) -> DataFrame:
 
     Equivalent to pivoting the banded long rows, without shuffling them: the
     cut points are pivoted per cohort (a table bounded by horizons, products
-    and devices), broadcast after a size check, and each metric's band is an
+    and devices; one value per metric, so a max is exact and hash-aggregated),
+    broadcast after a size check, and each metric's band is an
     expression on the horizon row. A value that is not positive has no long
     row, so it shows as 0 and Low.
     """
     keys = [c for c in COHORT if c != "metric_name"]
     names = [m.name for m in spec.metrics]
     cut_wide = (cuts.groupBy(*keys).pivot("metric_name", names)
-                .agg(F.first("metric_value_low_pct").alias("lo"), F.first("metric_value_high_pct").alias("hi")))
+                .agg(F.max("metric_value_low_pct").alias("lo"), F.max("metric_value_high_pct").alias("hi")))
     joined = horizon.join(broadcast_if_small(cut_wide, "cohort cut points"), keys, "left")
     by_prefix = {m.prefix: m for m in spec.metrics}
     out = [F.col(c) for c in ("userid", "period_current", "Product_usage_duration", "Device")]
