@@ -495,3 +495,6 @@ SELECT {_roll_select}, r.C_contract_start_date AS contract_start_date, r.C_Tenur
 FROM rollup r LEFT JOIN hsec s ON s.userid = r.userid AND s.Product_usage_duration = r.Product_usage_duration
 WHERE r.Product = 'All'"""
 ALL["section_history"] = SECTION_HISTORY_SQL
+
+ACCOUNT_SNAPSHOTS_SQL = f"SELECT * FROM account_days WHERE snapshot_date BETWEEN {AS_OF} - 91 AND {AS_OF} - 1"
+ALL["account_snapshots"] = ACCOUNT_SNAPSHOTS_SQL

@@ -313,3 +313,11 @@ def approx_section_reach(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def approx_top_articles(spark: SparkSession, root: str) -> DataFrame:
     from readerpulse.operators import approx
     return approx.approx_top_articles(_run(spark, root, DEFAULT_AS_OF).hits)
+
+
+def account_snapshots(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Account snapshots of the 91 days before the run, read by date range."""
+    from readerpulse.sources.readers import between_dates
+    r = _run(spark, root, as_of)
+    return between_dates(r.accounts, "snapshot_date", r.spec.as_of - dt.timedelta(days=91),
+                         r.spec.as_of - dt.timedelta(days=1))
