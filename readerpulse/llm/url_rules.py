@@ -82,7 +82,9 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
 
     # Null targets, which are the rules, sort before the urls of the same path.
     line = W.partitionBy("key", "sweep").orderBy("path", "target").rowsBetween(W.unboundedPreceding, W.currentRow)
-    swept = urls.unionByName(openings, allowMissingColumns=True).withColumn("stack", F.last("stack", ignorenulls=True).over(line)).where("target is not null")
+    # Without this, the sweeps of a host would all stay in the task that holds its key.
+    dealt = urls.unionByName(openings, allowMissingColumns=True).repartition("key", "sweep")
+    swept = dealt.withColumn("stack", F.last("stack", ignorenulls=True).over(line)).where("target is not null")
     innermost = F.try_element_at(F.filter("stack", lambda r: F.startswith("path", r["path"])), F.lit(-1))
     host = F.array_join(F.reverse(F.split("key", r"\.")), ".")
     found = swept.withColumn("r", innermost).where("r is not null").select("target", host.alias("of"), "r.path", "r.verdict")
