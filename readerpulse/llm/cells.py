@@ -78,9 +78,8 @@ def local_components(rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left join with a lookup table that has one row per key.
 
-    The lookup is dealt out by another column first, so that the join has to
-    shuffle both sides by the key: only then can adaptive execution split a key
-    that holds a large share of the rows.
+    The lookup is dealt out by a hash of the key first, so that the join has to
+    shuffle both sides by the key itself: only then can adaptive execution split
+    a key that holds a large share of the rows.
     """
-    other = next(c for c in lookup.columns if c != key)
-    return rows.join(lookup.repartition(other), key, "left")
+    return rows.join(lookup.repartition(F.xxhash64(key)), key, "left")
