@@ -44,12 +44,13 @@ def known_hits(hits: DataFrame, spec: RunSpec) -> DataFrame:
 
 def daily_active_users(hits: DataFrame, spec: RunSpec) -> DataFrame:
     """Per day and device class, plus an 'All' row per day: users, hits, sessions."""
-    rows = known_hits(hits, spec).select("activity_date", device("product").alias("Device"),
-                                         "customer_id", "session_id")
+    # One row per session first: the grouping sets and distinct counts copy every row they get.
+    rows = known_hits(hits, spec).groupBy("activity_date", device("product").alias("Device"),
+                                          "customer_id", "session_id").agg(F.count(F.lit(1)).alias("hits"))
     g = rows.groupingSets([["activity_date", "Device"], ["activity_date"]], "activity_date", "Device").agg(
         F.grouping_id().alias("gid"),
         F.count_distinct("customer_id").cast("long").alias("users"),
-        F.count(F.lit(1)).cast("long").alias("hits"),
+        F.sum("hits").cast("long").alias("hits"),
         F.count_distinct("session_id").cast("long").alias("sessions"),
     )
     return g.select("activity_date", F.when(F.col("gid") != 0, ALL_MEMBER).otherwise(F.col("Device")).alias("Device"),

@@ -25,10 +25,11 @@ COHORT = ("period_current", "Product_usage_duration", "Device", "Device_Type", "
 CUT_PLACES = 9
 
 
-def unpivot_metrics(horizon: DataFrame, spec: RunSpec) -> DataFrame:
-    """One row per horizon row and metric with a value greater than zero."""
-    values = horizon.selectExpr(*LONG_IDS, *[f"CAST({m.source} AS DOUBLE) AS `{m.name}`" for m in spec.metrics])
-    long = values.unpivot(list(LONG_IDS), [m.name for m in spec.metrics], "metric_name", "metric_value")
+def unpivot_metrics(horizon: DataFrame, spec: RunSpec, more: tuple[str, ...] = ()) -> DataFrame:
+    """One row per horizon row and metric with a value greater than zero; `more` names further columns to keep."""
+    ids = [*LONG_IDS, *more]
+    values = horizon.selectExpr(*ids, *[f"CAST({m.source} AS DOUBLE) AS `{m.name}`" for m in spec.metrics])
+    long = values.unpivot(ids, [m.name for m in spec.metrics], "metric_name", "metric_value")
     return long.where(F.col("metric_value") > 0)
 
 
@@ -91,9 +92,10 @@ def approx_cohort_percentiles(long: DataFrame, spec: RunSpec, accuracy: int = 10
 def band(value, low, high) -> F.Column:
     """High if value >= high cut, else Medium if value > low cut, else Low.
 
-    Cuts are rounded to 9 places first so floating-point noise in the
-    interpolation cannot flip a band at a tie.
+    Values and cuts are rounded to 9 places first, so floating-point noise in
+    either cannot flip a band at a tie.
     """
+    value = F.round(value, CUT_PLACES)
     lo = F.round(low, CUT_PLACES)
     hi = F.round(high, CUT_PLACES)
     return (F.when(value >= hi, BAND_HIGH)
@@ -101,12 +103,12 @@ def band(value, low, high) -> F.Column:
             .otherwise(BAND_LOW))
 
 
-def metric_bands(long: DataFrame, cuts: DataFrame) -> DataFrame:
+def metric_bands(long: DataFrame, cuts: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Attach each row's cohort cut points and band."""
     cut_cols = cuts.select(*COHORT, "metric_value_low_pct", "metric_value_high_pct")
     joined = long.join(broadcast_if_small(cut_cols, "cohort cut points"), list(COHORT), "inner")
     return joined.select(
-        *LONG_IDS, "metric_name", "metric_value", "metric_value_low_pct", "metric_value_high_pct",
+        *LONG_IDS, *more, "metric_name", "metric_value", "metric_value_low_pct", "metric_value_high_pct",
         band(F.col("metric_value"), F.col("metric_value_low_pct"), F.col("metric_value_high_pct"))
         .alias("metric_value_bin"),
     )

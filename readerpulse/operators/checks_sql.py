@@ -7,7 +7,7 @@ directly (distinct counts, joins, `quantile_cont`), not from the Spark plans.
 
 from __future__ import annotations
 
-from readerpulse.spec import KNOWN_PRODUCTS, METRICS, SECTION_PATTERNS, WIDE_ORDER, section_column, section_label, section_labels
+from readerpulse.spec import PUBLISHED_SECTION_COLUMNS, KNOWN_PRODUCTS, METRICS, SECTION_PATTERNS, WIDE_ORDER, section_column, section_label, section_labels
 
 AS_OF = "DATE '2026-03-02'"
 _products = ", ".join("'" + p.lower().replace("'", "''") + "'" for p in KNOWN_PRODUCTS)
@@ -483,7 +483,7 @@ ALL.update({
     "engagement_restart": ENGAGEMENT_ROLLUP_SQL,
 })
 
-_sec_out = ", ".join(f"CAST(coalesce(s.\"{section_column(lab)}\", 0) AS BIGINT) AS \"{section_column(lab)}\"" for lab in section_labels())
+_sec_out = ", ".join(f"CAST(coalesce(s.\"{section_column(lab)}\", 0) AS BIGINT) AS \"{PUBLISHED_SECTION_COLUMNS.get(section_column(lab), section_column(lab))}\"" for lab in section_labels())
 _roll_cols = ["userid", "period_current", "Product_usage_duration", "Device", "Device_type", "Product", "recency"]
 for _m in METRICS:
     _roll_cols += [f"{_m.prefix}_value", f"{_m.prefix}_cat"]

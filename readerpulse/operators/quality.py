@@ -21,15 +21,13 @@ def exact_dedupe(df: DataFrame) -> DataFrame:
 
 
 def hits_quality_report(hits: DataFrame, spec: RunSpec) -> DataFrame:
-    copies = exact_dedupe(hits)
-    n = F.col("copies")
-
+    """Daily counts. Only the search for repeated rows shuffles hits, as a day and a 128-bit digest."""
     def rows_where(cond):
-        return F.sum(F.when(cond, n).otherwise(0)).cast("long")
+        return F.count(F.when(cond, 1))
 
     late = F.col("loaded_ts") > F.col("hit_ts") + F.expr("INTERVAL 24 HOURS")
-    return copies.groupBy("activity_date").agg(
-        F.sum(n).cast("long").alias("hits"),
+    counts = hits.groupBy("activity_date").agg(
+        F.count(F.lit(1)).alias("hits"),
         rows_where(F.col("customer_id").isNull()).alias("null_customer"),
         rows_where(F.col("product").isNull()).alias("null_product"),
         rows_where(F.col("product").isNotNull() & ~known_product("product", spec.lower_products)).alias("unknown_product"),
@@ -37,8 +35,12 @@ def hits_quality_report(hits: DataFrame, spec: RunSpec) -> DataFrame:
         rows_where(F.col("is_comment").isNull()).alias("null_flags"),
         rows_where(F.col("time_spent_secs").isNull() | (F.col("time_spent_secs") <= 0)).alias("bad_dwell"),
         rows_where(late).alias("late"),
-        F.sum(n - 1).cast("long").alias("repeated"),
     )
+    # md5 over the row as JSON, where a null differs from an empty string.
+    row = F.md5(F.to_json(F.struct(*hits.columns), {"ignoreNullFields": "false"}))
+    copies = hits.groupBy("activity_date", F.unhex(row).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = copies.groupBy(F.col("activity_date").alias("day")).agg(F.sum(F.col("n") - 1).cast("long").alias("repeated"))
+    return counts.join(repeated, F.col("activity_date").eqNullSafe(F.col("day"))).drop("day")
 
 
 def accounts_quality_report(accounts: DataFrame) -> DataFrame:

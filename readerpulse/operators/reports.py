@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import lit_date, to_long
+from readerpulse.operators.bands import metric_bands, unpivot_metrics
 from readerpulse.operators.sections import section_columns
-from readerpulse.spec import ALL_MEMBER, DIGITAL_PACK_TYPES, METRICS, NO_USAGE, RunSpec
+from readerpulse.spec import ALL_MEMBER, DIGITAL_PACK_TYPES, METRICS, NO_USAGE, PUBLISHED_SECTION_COLUMNS, RunSpec
 
 # Order of the value/band pairs in the published engagement table.
 ROLLUP_ORDER = tuple(m.prefix for m in METRICS)
@@ -56,7 +57,8 @@ def section_rollup(rollup: DataFrame, sections: DataFrame, as_of) -> DataFrame:
     joined = today.join(counts, ["userid", "Product_usage_duration"], "left")
     base = [c for c in rollup.columns]
     renamed = [F.col(c).alias(c[2:]) if c.startswith("C_") else F.col(c) for c in base]
-    return joined.select(*renamed, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in section_columns()])
+    return joined.select(*renamed, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(PUBLISHED_SECTION_COLUMNS.get(c, c))
+                                     for c in section_columns()])
 
 
 DASH_COLUMNS = ("userid", "period_current", "Product_usage_duration", "mpc_current", "mpc_type_current",
@@ -64,21 +66,20 @@ DASH_COLUMNS = ("userid", "period_current", "Product_usage_duration", "mpc_curre
                 "metric_value_bin")
 
 
-def dashboard_metrics(outcome: DataFrame, bands: DataFrame, spec: RunSpec) -> DataFrame:
-    """Every subscriber's banded metrics; idle subscribers get one 'No usage' row."""
+def dashboard_metrics(outcome: DataFrame, horizon: DataFrame, cuts: DataFrame, spec: RunSpec) -> DataFrame:
+    """Every subscriber's banded metrics; idle subscribers get one 'No usage' row.
+
+    Subscribers meet their usage while it is one row per horizon and product;
+    the rows per metric are made after that join.
+    """
+    about = ("mpc_current", "mpc_type_current", "outcome_churn")
     subs = outcome.where(F.col("Product_usage_duration") != spec.all_label).select(
-        "userid", "period_current", "Product_usage_duration", "mpc_current", "mpc_type_current", "outcome_churn")
-    b = bands.select("userid", "Product_usage_duration", "Device", "Device_Type", "Product",
-                     "metric_name", "metric_value", "metric_value_bin")
-    joined = subs.join(b, ["userid", "Product_usage_duration"], "left")
-    nu = F.lit(NO_USAGE)
-    return joined.select(
-        "userid", "period_current", "Product_usage_duration", "mpc_current", "mpc_type_current",
-        "outcome_churn",
-        *[F.coalesce(F.col(c), nu).alias(c) for c in ("Device", "Device_Type", "Product", "metric_name")],
-        F.coalesce(F.col("metric_value"), F.lit(0.0)).alias("metric_value"),
-        F.coalesce(F.col("metric_value_bin"), nu).alias("metric_value_bin"),
-    )
+        "userid", "period_current", "Product_usage_duration", *about)
+    joined = subs.join(horizon.drop("period_current"), ["userid", "Product_usage_duration"], "left")
+    used = metric_bands(unpivot_metrics(joined, spec, about), cuts, about).select(*DASH_COLUMNS)
+    nothing = {c: F.lit(NO_USAGE) for c in ("Device", "Device_Type", "Product", "metric_name", "metric_value_bin")}
+    idle = joined.where(F.col("Product").isNull()).withColumns({**nothing, "metric_value": F.lit(0.0)})
+    return used.unionByName(idle.select(*DASH_COLUMNS))
 
 
 def idle_subscribers(outcome: DataFrame, horizon: DataFrame, spec: RunSpec) -> DataFrame:

@@ -1,6 +1,7 @@
 """Named jobs: each takes a session and the folder holding the input tables,
 runs one step for a run date and returns its result, written to the table
-store (replacing it) and read back where the step publishes a table."""
+store (replacing it) and read back where the step publishes a table.
+`**options` are fields of `RunSpec`."""
 
 from __future__ import annotations
 
@@ -18,8 +19,8 @@ def _run(spark: SparkSession, root: str, as_of, **kw) -> EngagementRun:
 
 # ---- usage -------------------------------------------------------------------
 
-def scan_event_window(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _run(spark, root, as_of).window_hits
+def scan_event_window(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    return _run(spark, root, as_of, **options).window_hits
 
 
 def product_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -27,73 +28,73 @@ def product_devices(spark: SparkSession, root: str) -> DataFrame:
     return usage.product_devices(r.hits, r.spec)
 
 
-def weekly_usage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def weekly_usage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("weekly_usage", usage.weekly_usage(r.activity))
 
 
-def weekly_usage_all(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def weekly_usage_all(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("weekly_usage_all", usage.weekly_usage_all(r.activity))
 
 
-def weekly_dwell(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def weekly_dwell(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("weekly_dwell", usage.weekly_dwell(r.activity))
 
 
-def weekly_dwell_all(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def weekly_dwell_all(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("weekly_dwell_all", usage.weekly_dwell_all(r.activity))
 
 
-def usage_overall(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def usage_overall(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("usage_overall", usage.usage_overall(r.activity))
 
 
-def dwell_overall(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def dwell_overall(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("dwell_overall", usage.dwell_overall(r.activity))
 
 
-def usage_with_dwell(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def usage_with_dwell(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("usage_master", r.master)
 
 
-def horizon_usage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def horizon_usage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("horizon_usage", r.horizon)
 
 
 # ---- bands -------------------------------------------------------------------
 
-def unpivot_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _run(spark, root, as_of).long_metrics
+def unpivot_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    return _run(spark, root, as_of, **options).long_metrics
 
 
-def cohort_percentiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _run(spark, root, as_of).cuts
+def cohort_percentiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    return _run(spark, root, as_of, **options).cuts
 
 
-def metric_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def metric_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("metric_bands", r.metric_bands)
 
 
-def metrics_wide(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def metrics_wide(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("metrics_wide", r.wide)
 
 
-def approx_cohort_percentiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def approx_cohort_percentiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return bands.approx_cohort_percentiles(r.long_metrics, r.spec)
 
 
-def approx_metric_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def approx_metric_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     cuts = bands.approx_cohort_percentiles(r.long_metrics, r.spec)
     return bands.metric_bands(r.long_metrics, cuts)
 
@@ -107,88 +108,93 @@ def eligible_accounts(spark: SparkSession, root: str, lo=None, hi=None) -> DataF
     return churn.eligible_accounts(r.accounts, lo, hi)
 
 
-def horizon_outcome(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def horizon_outcome(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("outcome_status", r.outcome)
 
 
-def churn_by_pack_code(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return churn.churn_by_pack_code(_run(spark, root, as_of).outcome)
+def churn_by_pack_code(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    return churn.churn_by_pack_code(_run(spark, root, as_of, **options).outcome)
 
 
-def idle_subscribers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def idle_subscribers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return reports.idle_subscribers(r.outcome, r.horizon, r.spec)
 
 
 # ---- sections ----------------------------------------------------------------
 
-def classify_web_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _run(spark, root, as_of).web_sections
+def classify_web_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    return _run(spark, root, as_of, **options).web_sections
 
 
 def classify_tablet_section(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, DEFAULT_AS_OF).tablet_sections
 
 
-def section_dimension(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def section_dimension(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("section_dimension", r.dimension)
 
 
-def catalogue_conflicts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def catalogue_conflicts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return sections.catalogue_conflicts(r.dimension, r.web_sections, r.tablet_sections)
 
 
-def section_reads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _run(spark, root, as_of).reads
+def section_reads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    return _run(spark, root, as_of, **options).reads
 
 
-def section_daily_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def section_daily_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("section_daily_counts", r.daily_sections)
 
 
-def section_daily_wide(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def section_daily_wide(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("section_daily_wide", r.daily_sections_wide)
 
 
-def horizon_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
-    return r.publish("section_agg", r.horizon_sections)
+def horizon_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
+    return r.publish("horizon_sections", r.horizon_sections)
 
 
 # ---- reports -----------------------------------------------------------------
 
-def dashboard_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
-    return r.publish("engdash_metrics", r.dashboard)
+def dashboard_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
+    return r.publish("dashboard_metrics", r.dashboard)
 
 
-def dashboard_product_view(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
-    return r.publish("dash_product_view", reports.dashboard_product_view(r.dashboard, r.spec))
+def _sorted(view: DataFrame) -> DataFrame:
+    """Rows by all columns but the value: reading several files back keeps no order."""
+    return view.orderBy(*[c for c in view.columns if c != "value"])
 
 
-def dashboard_pack_view(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
-    return r.publish("dash_pack_view", reports.dashboard_pack_view(r.dashboard, r.spec))
+def dashboard_product_view(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
+    return _sorted(r.publish("dash_product_view", reports.dashboard_product_view(r.dashboard, r.spec)))
 
 
-def churn_rate_by_pack(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def dashboard_pack_view(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
+    return _sorted(r.publish("dash_pack_view", reports.dashboard_pack_view(r.dashboard, r.spec)))
+
+
+def churn_rate_by_pack(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("dash_pack_churn", reports.churn_rate_by_pack(r.dashboard, r.spec))
 
 
-def churn_rate_by_product(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def churn_rate_by_product(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return r.publish("dash_product_churn", reports.churn_rate_by_product(r.dashboard, r.spec))
 
 
-def churn_rate_by_band(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    r = _run(spark, root, as_of)
+def churn_rate_by_band(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
     return reports.churn_rate_by_band(r.dashboard, r.spec)
 
 
@@ -253,9 +259,9 @@ def subscriber_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- activity analytics ------------------------------------------------------
 
-def product_weekly_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def product_weekly_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import activity
-    return activity.product_weekly_kpis(_run(spark, root, as_of).master)
+    return activity.product_weekly_kpis(_run(spark, root, as_of, **options).master)
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
@@ -264,50 +270,50 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_active_users(r.hits, r.spec)
 
 
-def section_reach_weekly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def section_reach_weekly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import activity
-    r = _run(spark, root, as_of)
+    r = _run(spark, root, as_of, **options)
     return activity.section_reach_weekly(r.daily_sections, r.reads)
 
 
-def top_articles_by_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_articles_by_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import activity
-    return activity.top_articles_by_section(_run(spark, root, as_of).reads)
+    return activity.top_articles_by_section(_run(spark, root, as_of, **options).reads)
 
 
-def article_dwell(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def article_dwell(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import activity
-    r = _run(spark, root, as_of)
+    r = _run(spark, root, as_of, **options)
     return activity.article_dwell(r.window_hits, r.dimension)
 
 
-def device_mix_per_user(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def device_mix_per_user(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import activity
-    return activity.device_mix_per_user(_run(spark, root, as_of).window_hits)
+    return activity.device_mix_per_user(_run(spark, root, as_of, **options).window_hits)
 
 
-def engagement_streaks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def engagement_streaks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import activity
-    r = _run(spark, root, as_of)
+    r = _run(spark, root, as_of, **options)
     return activity.engagement_streaks(usage.weekly_usage_all(r.activity), r.spec)
 
 
-def cohort_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def cohort_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import activity
-    r = _run(spark, root, as_of)
+    r = _run(spark, root, as_of, **options)
     return activity.cohort_retention(usage.weekly_usage_all(r.activity))
 
 
 # ---- approximate -------------------------------------------------------------
 
-def approx_weekly_active_users(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def approx_weekly_active_users(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import approx
-    return approx.approx_weekly_active_users(_run(spark, root, as_of).window_hits)
+    return approx.approx_weekly_active_users(_run(spark, root, as_of, **options).window_hits)
 
 
-def approx_section_reach(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def approx_section_reach(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     from readerpulse.operators import approx
-    return approx.approx_section_reach(_run(spark, root, as_of).daily_sections)
+    return approx.approx_section_reach(_run(spark, root, as_of, **options).daily_sections)
 
 
 def approx_top_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -315,9 +321,9 @@ def approx_top_articles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_articles(_run(spark, root, DEFAULT_AS_OF).hits)
 
 
-def account_snapshots(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def account_snapshots(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     """Account snapshots of the 91 days before the run, read by date range."""
     from readerpulse.sources.readers import between_dates
-    r = _run(spark, root, as_of)
+    r = _run(spark, root, as_of, **options)
     return between_dates(r.accounts, "snapshot_date", r.spec.as_of - dt.timedelta(days=91),
                          r.spec.as_of - dt.timedelta(days=1))

@@ -1,15 +1,16 @@
 """The whole engagement run and the jobs that publish into dated histories.
 
 Histories are Parquet tables partitioned by `period_current` (the run date as
-yyyy-MM-dd text). A run replaces only its own partition through dynamic
-partition overwrite, so rerunning a date, or restarting a run that stopped
+yyyy-MM-dd text). A run replaces only its own partition, also when it has no
+rows, so rerunning a date, or restarting a run that stopped
 part-way, leaves the history as after one clean run and never touches other
-dates. Plain append is available as an option. No step reads the clock.
+dates. `**options` of the jobs are fields of `RunSpec`. Plain append is available as an option. No step reads the clock.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,19 @@ from readerpulse.plans.run import DEFAULT_AS_OF, EngagementRun, as_of_date
 from readerpulse.sources.sinks import TableStore, export_csv
 from readerpulse.spec import ALL_MEMBER, WIDE_ORDER
 
-ENGAGEMENT_HISTORY = "engagement_history"
-ENGAGEMENT_CURRENT = "engagement_current"
-SECTION_HISTORY = "section_history"
-SECTION_CURRENT = "section_current"
-DASHBOARD = "engdash_metrics"
+
+@dataclass(frozen=True)
+class TableNames:
+    """Names of the published tables, so that environments can share a store."""
+
+    engagement_history: str = "engagement_history"
+    engagement_current: str = "engagement_current"
+    section_history: str = "section_history"
+    section_current: str = "section_current"
+    dashboard: str = "dashboard_metrics"
+
+
+NAMES = TableNames()
 
 
 class RunStopped(RuntimeError):
@@ -35,7 +44,7 @@ def publish_history(store: TableStore, df: DataFrame, name: str, as_of: dt.date,
     if append:
         store.append(df, name, partition_by="period_current")
     else:
-        store.replace_partitions(df, name, partition_by="period_current")
+        store.replace_partition(df, name, "period_current", as_of.isoformat())
     return current_slice(store, name, df.schema, as_of)
 
 
@@ -44,15 +53,17 @@ def current_slice(store: TableStore, name: str, schema, as_of: dt.date) -> DataF
     return hist.where(F.col("period_current") == as_of.isoformat())
 
 
-def engagement_rollup_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, append: bool = False) -> DataFrame:
-    run = EngagementRun.open(spark, root, as_of)
-    return publish_history(run.store, run.rollup, ENGAGEMENT_HISTORY, run.spec.as_of, append)
+def engagement_rollup_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, append: bool = False,
+                              names: TableNames = NAMES, **options) -> DataFrame:
+    run = EngagementRun.open(spark, root, as_of, **options)
+    return publish_history(run.store, run.rollup, names.engagement_history, run.spec.as_of, append)
 
 
-def engagement_current(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    run = EngagementRun.open(spark, root, as_of)
-    today = publish_history(run.store, run.rollup, ENGAGEMENT_HISTORY, run.spec.as_of)
-    return run.store.overwrite(today, ENGAGEMENT_CURRENT)
+def engagement_current(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, names: TableNames = NAMES,
+                       **options) -> DataFrame:
+    run = EngagementRun.open(spark, root, as_of, **options)
+    today = publish_history(run.store, run.rollup, names.engagement_history, run.spec.as_of)
+    return run.store.overwrite(today, names.engagement_current)
 
 
 def export_folder(store: TableStore, template: str | None, as_of: dt.date) -> str:
@@ -72,12 +83,13 @@ def engagement_current_export(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
             .option("nullValue", "").option("escape", '"').csv(folder))
 
 
-def section_history_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, append: bool = False) -> DataFrame:
+def section_history_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, append: bool = False,
+                          names: TableNames = NAMES, **options) -> DataFrame:
     """This run's all-products engagement rows with their 28 section counts,
     published into the section history; returns the run's partition."""
-    run = EngagementRun.open(spark, root, as_of)
+    run = EngagementRun.open(spark, root, as_of, **options)
     rows = reports.section_rollup(run.rollup, run.horizon_sections, run.spec.as_of)
-    return publish_history(run.store, rows, SECTION_HISTORY, run.spec.as_of, append)
+    return publish_history(run.store, rows, names.section_history, run.spec.as_of, append)
 
 
 STEPS = ("usage", "bands", "outcome", "sections", "engagement_history", "engagement_current",
@@ -86,46 +98,50 @@ STEPS = ("usage", "bands", "outcome", "sections", "engagement_history", "engagem
 
 def engagement_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, export_template: str | None = None,
                    section_export_template: str | None = None, stop_after: str | None = None,
-                   append: bool = False) -> DataFrame:
+                   append: bool = False, names: TableNames = NAMES, **options) -> DataFrame:
     """Run every step for one date and return the current engagement table.
 
-    Reused intermediates are written once and read back (lineage cut, shared
-    storage). `stop_after` ends the run after the named step, as a failure
-    would; running again with the same date restarts from the beginning and
-    ends exactly as one clean run.
+    Reused intermediates and the returned rows lie in a folder of the run's own,
+    so other jobs may write the published tables meanwhile. `stop_after` ends the
+    run after the named step, as a failure would; running again with the same date
+    restarts from the beginning and ends exactly as one clean run.
     """
-    run = EngagementRun.open(spark, root, as_of, materialize=True)
-    store, d = run.store, run.spec.as_of
+    run = EngagementRun.open(spark, root, as_of, materialize=True, **options)
+    store, own, d = run.store, run.folder, run.spec.as_of
 
     def step(name: str):
         if stop_after == name:
             raise RunStopped(name)
 
-    run.master
-    run.horizon
-    step("usage")
-    run.metric_bands
-    step("bands")
-    run.outcome
-    step("outcome")
-    run.daily_sections
-    sections_by_horizon = store.overwrite(run.horizon_sections, "section_agg")
-    step("sections")
-    today = publish_history(store, run.rollup, ENGAGEMENT_HISTORY, d, append)
-    step("engagement_history")
-    current = store.overwrite(today, ENGAGEMENT_CURRENT)
-    step("engagement_current")
-    sec_rows = reports.section_rollup(current, sections_by_horizon, d)
-    sec_today = publish_history(store, sec_rows, SECTION_HISTORY, d, append)
-    step("section_history")
-    sec_current = store.overwrite(sec_today, SECTION_CURRENT)
-    step("section_current")
-    run.dashboard
-    step("dashboard")
-    export_csv(current, export_folder(store, export_template, d))
-    export_csv(sec_current, export_folder(store, section_export_template or store.path("exports/section_current_%s"), d))
-    step("exports")
-    return current
+    try:
+        run.master
+        run.horizon
+        step("usage")
+        run.cuts
+        step("bands")
+        run.outcome
+        step("outcome")
+        sections_by_horizon = own.overwrite(run.horizon_sections, "horizon_sections")
+        step("sections")
+        current = own.overwrite(run.rollup, "current")
+        publish_history(store, current, names.engagement_history, d, append)
+        step("engagement_history")
+        store.overwrite(current, names.engagement_current)
+        step("engagement_current")
+        sections = own.overwrite(reports.section_rollup(current, sections_by_horizon, d), "sections")
+        publish_history(store, sections, names.section_history, d, append)
+        step("section_history")
+        store.overwrite(sections, names.section_current)
+        step("section_current")
+        store.overwrite(reports.dashboard_metrics(run.outcome, run.horizon, run.cuts, run.spec), names.dashboard)
+        step("dashboard")
+        export_csv(current, export_folder(store, export_template, d))
+        export_csv(sections, export_folder(store, section_export_template or store.path("exports/section_current_%s"), d))
+        step("exports")
+        return current
+    finally:
+        run.release()
+        own.drop(keep={"current"})
 
 
 def engagement_restart(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, stop_after: str = "engagement_history") -> DataFrame:
@@ -136,7 +152,7 @@ def engagement_restart(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, stop
         pass
     engagement_run(spark, root, as_of)
     run = EngagementRun.open(spark, root, as_of)
-    return current_slice(run.store, ENGAGEMENT_HISTORY, run.rollup.schema, run.spec.as_of)
+    return current_slice(run.store, NAMES.engagement_history, run.rollup.schema, run.spec.as_of)
 
 
 def default_backfill_dates(as_of=DEFAULT_AS_OF, weeks: int = 4) -> list[dt.date]:
@@ -155,9 +171,11 @@ def engagement_backfill(spark: SparkSession, root: str, dates=None) -> DataFrame
     rows = runs[0].rollup
     for r in runs[1:]:
         rows = rows.unionByName(r.rollup)
-    store = runs[0].store
-    store.replace_partitions(rows, ENGAGEMENT_HISTORY, partition_by="period_current")
-    hist = store.read_ordered(ENGAGEMENT_HISTORY, rows.schema)
+    store, name = runs[0].store, NAMES.engagement_history
+    for d in dates:  # A date without rows ends with an empty partition.
+        store.replace_partition(spark.createDataFrame([], rows.schema), name, "period_current", d.isoformat())
+    store.replace_partitions(rows, name, partition_by="period_current")
+    hist = store.read_ordered(name, rows.schema)
     return hist.where(F.col("period_current").isin([x.isoformat() for x in dates]))
 
 
@@ -179,7 +197,7 @@ def band_transitions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
         for c in cols
     ])))
     return (pairs.groupBy("Product_usage_duration", "metric", "from_band", "to_band")
-            .agg(F.count_distinct("userid").cast("long").alias("users")))
+            .agg(F.count("*").alias("users")))
 
 
 def sampled_subscriber_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, fraction: float = 0.01,

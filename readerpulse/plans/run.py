@@ -1,10 +1,10 @@
 """One engagement run: the inputs, the spec and every intermediate table.
 
 `EngagementRun` builds each table lazily from the four raw inputs. With
-`materialize=True` (the whole-run job) each reused intermediate is written to
-the table store once and read back, which both shares it between consumers and
-cuts lineage, so a lost executor recomputes from the stored table, not from
-the clickstream.
+`materialize=True` (the whole-run job) each reused intermediate is written to a
+folder of the run's own once and read back, which both shares it between
+consumers and cuts lineage, so a lost executor recomputes from the stored table,
+not from the clickstream. Jobs that run at the same time never see that folder.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readerpulse.operators import bands, churn, reports, sections, usage
 from readerpulse.sources import readers
-from readerpulse.sources.sinks import TableStore
+from readerpulse.sources.sinks import RunFolder, TableStore
 from readerpulse.spec import RunSpec, as_date
 
 DEFAULT_AS_OF = dt.date(2026, 3, 2)
@@ -31,6 +31,7 @@ class EngagementRun:
         self.spec = spec
         self.store = store or TableStore(spark)
         self.materialize = materialize
+        self.folder = RunFolder(self.store)
         self._cached: list[DataFrame] = []
 
     @classmethod
@@ -42,12 +43,12 @@ class EngagementRun:
     def _keep(self, df: DataFrame, name: str, store: bool = True) -> DataFrame:
         """Share an intermediate read by several later steps.
 
-        In a whole run it is written to the table store and read back; in a
+        In a whole run it is written to the run's folder and read back; in a
         single job it is cached (memory, spilling to disk), and a lost block
         is recomputed from its lineage.
         """
         if self.materialize and store:
-            return self.store.overwrite(df, name)
+            return self.folder.overwrite(df, name)
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(kept)
         return kept
@@ -120,7 +121,7 @@ class EngagementRun:
     # ---- churn ---------------------------------------------------------
     @cached_property
     def outcome(self) -> DataFrame:
-        return self._keep(churn.horizon_outcome(self.accounts, self.spec), "outcome_status")
+        return self._keep(churn.horizon_outcome(self.accounts, self.spec), "outcome")
 
     # ---- sections ------------------------------------------------------
     @cached_property
@@ -159,8 +160,7 @@ class EngagementRun:
 
     @cached_property
     def dashboard(self) -> DataFrame:
-        return self._keep(reports.dashboard_metrics(self.outcome, self.metric_bands, self.spec),
-                          "engdash_metrics")
+        return self._keep(reports.dashboard_metrics(self.outcome, self.horizon, self.cuts, self.spec), "dashboard")
 
 
 def as_of_date(value) -> dt.date:

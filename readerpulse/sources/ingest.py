@@ -43,7 +43,10 @@ def ingest_hits(store: TableStore, hits: DataFrame, clean: str = "hits_clean",
     """Write accepted hits by day (replacing the days written) and the rest to quarantine."""
     accepted, rejected = split_hits(hits)
     store.overwrite(rejected, quarantine)
-    return store.replace_partitions(accepted, clean, partition_by="activity_date").select(*hits.columns)
+    table = store.replace_partitions(accepted, clean, partition_by="activity_date").select(*hits.columns)
+    # The table may hold days of other loads. There are few days, so their list is small.
+    days = F.broadcast(accepted.select(F.col("activity_date").alias("day")).distinct())
+    return table.join(days, F.col("activity_date").eqNullSafe(F.col("day")), "left_semi")
 
 
 def accounts_with_start(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -58,7 +61,8 @@ def ingest_accounts(store: TableStore, accounts: DataFrame, lo: dt.date, hi: dt.
     start = F.col("contractStartDate")
     bad = rows.where(start.isNotNull() & (start != "") & ~F.col("start_valid"))
     store.overwrite(bad, quarantine)
-    return store.replace_partitions(rows, clean, partition_by="snapshot_date").select(*rows.columns)
+    table = store.replace_partitions(rows, clean, partition_by="snapshot_date").select(*rows.columns)
+    return between_dates(table, "snapshot_date", lo, hi)
 
 
 LOAD_LOG = StructType([
@@ -77,31 +81,34 @@ class IncrementalHitsLoader:
         self.clean = clean
         self.log = log
 
-    def completed(self) -> int:
-        """Number of loads already committed (the last completed cutoff's index + 1)."""
+    def completed(self) -> tuple[int, dt.datetime | None]:
+        """Number of loads already committed and the last one's cutoff."""
         if not self.store.exists(self.log):
-            return 0
-        done = self.store.read_ordered(self.log, LOAD_LOG).agg(F.max("load_id")).first()[0]
-        return 0 if done is None else int(done) + 1
-
-    def load(self, hits: DataFrame, cutoffs: list[dt.datetime], load_id: int) -> DataFrame:
-        """Load rows with loaded_ts in (cutoffs[load_id-1], cutoffs[load_id]]."""
-        hi = F.lit(cutoffs[load_id]).cast("timestamp")
-        window = F.col("loaded_ts") <= hi
-        if load_id > 0:
-            window = window & (F.col("loaded_ts") > F.lit(cutoffs[load_id - 1]).cast("timestamp"))
+            return 0, None
+        last = self.store.read_ordered(self.log, LOAD_LOG).agg(F.max("load_id"), F.max("cutoff")).first()
+        return (0, None) if last[0] is None else (int(last[0]) + 1, last[1])
+
+    def load(self, hits: DataFrame, after: dt.datetime | None, cutoff: dt.datetime, load_id: int) -> None:
+        """Load rows with loaded_ts after `after` and at or before `cutoff`."""
+        window = F.col("loaded_ts") <= F.lit(cutoff)
+        if after is not None:
+            window = window & (F.col("loaded_ts") > F.lit(after))
         accepted, _ = split_hits(hits.where(window))
         batch = accepted.withColumn("load_id", F.lit(load_id).cast("long"))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("activity_date", "load_id").parquet(self.store.path(self.clean)))
-        changed = (batch.groupBy("activity_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                   .select(F.lit(load_id).cast("long").alias("load_id"), hi.alias("cutoff"), "activity_date", "rows"))
-        self.store.append(changed, self.log)
-        return changed
+        # Counted from the partitions just written; a load without rows is logged without a day.
+        written = self.store.read_ordered(self.clean, batch.schema).where(F.col("load_id") == load_id)
+        changed = written.groupBy("activity_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        done = hits.sparkSession.range(1).select(F.lit(load_id).cast("long").alias("load_id"), F.lit(cutoff).alias("cutoff"))
+        self.store.append(done.join(changed, F.lit(True), "left").select(*LOAD_LOG.fieldNames()), self.log)
 
     def run(self, hits: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
-        for load_id in range(self.completed(), len(cutoffs)):
-            self.load(hits, cutoffs, load_id)
+        """Load what arrived since the last completed cutoff, in steps that end at the later ones of `cutoffs`."""
+        load_id, after = self.completed()
+        for cutoff in sorted(c for c in cutoffs if after is None or c > after):
+            self.load(hits, after, cutoff, load_id)
+            load_id, after = load_id + 1, cutoff
         return self.table(hits.columns)
 
     def table(self, columns: list[str]) -> DataFrame:
@@ -109,15 +116,9 @@ class IncrementalHitsLoader:
 
 
 def daily_cutoffs(spark: SparkSession, hits: DataFrame, days: int = 7) -> list[dt.datetime]:
-    """Cutoffs every `days` days from the first to past the last arrival time."""
+    """Cutoffs every `days` days from the first arrival on; the last is the newest arrival, so that later ones stay ahead of it."""
     lo, hi = hits.agg(F.min("loaded_ts"), F.max("loaded_ts")).first()
-    start = dt.datetime.combine(lo.date(), dt.time())
-    out = []
-    c = start + dt.timedelta(days=days)
-    while True:
-        out.append(c)
-        if c >= hi:
-            break
-        c += dt.timedelta(days=days)
-    return out
-
+    if lo is None:
+        return []
+    start, step = dt.datetime.combine(lo.date(), dt.time()), dt.timedelta(days=days)
+    return [start + k * step for k in range(1, (hi - start) // step + 1) if start + k * step < hi] + [hi]

@@ -59,6 +59,12 @@ SECTION_COLUMN_ALIASES: dict[str, str] = {
     "Saturday_review": "Sat_review_articles",
     "Member+": "Memberplus_articles",
 }
+# Section columns that the published section history names differently.
+PUBLISHED_SECTION_COLUMNS: dict[str, str] = {
+    "News_review_articles": "News_review",
+    "Sat_review_articles": "Sat_review",
+    "The_game_articles": "The_game",
+}
 
 
 def section_label(pattern: str) -> str:

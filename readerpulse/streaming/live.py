@@ -240,11 +240,14 @@ def stream_session_summary(spark: SparkSession, landing: str, name: str = "strea
 
 # ---- event-time monitor ----------------------------------------------------------
 
-def late_hours(stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Hourly counts of hits loaded more than a day after they happened."""
+def late_hours(stream: DataFrame) -> DataFrame:
+    """Hourly counts of hits loaded more than a day after they happened.
+
+    There is no watermark: files may be read in any order, and the state is one
+    row per hour, so no hour has to be closed.
+    """
     late = stream.where(F.col("loaded_ts") > F.col("hit_ts") + F.expr("INTERVAL 24 HOURS"))
-    return (late.withWatermark("loaded_ts", watermark)
-            .groupBy(F.window("loaded_ts", "1 hour").alias("w"))
+    return (late.groupBy(F.window("loaded_ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("late_hits"), F.min("activity_date").alias("oldest_activity"),
                  F.collect_set("activity_date").alias("days")))
 
