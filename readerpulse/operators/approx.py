@@ -44,5 +44,5 @@ def approx_top_articles(hits: DataFrame, support: float = 0.001) -> DataFrame:
     """Articles with at least `support` of all views, with their view counts."""
     views = hits.where((F.col("event_type") == "0") & F.col("content_id").isNotNull())
     per_item = views.groupBy("content_id").agg(F.count(F.lit(1)).cast("long").alias("views_est"))
-    total = per_item.agg(F.sum("views_est")).first()[0] or 0
-    return per_item.where(F.col("views_est") >= F.lit(support * total))
+    total = per_item.agg(F.sum("views_est")).scalar()  # Shares the shuffle of the counts, so hits are scanned once.
+    return per_item.where(F.col("views_est") >= total * F.lit(support))

@@ -13,6 +13,8 @@ aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,6 +126,20 @@ def weekly_activity(window_hits: DataFrame, spec: RunSpec) -> DataFrame:
     )
 
 
+def seen_from(activity: DataFrame, computed_for: dt.date, spec: RunSpec) -> DataFrame:
+    """Weekly activity computed for a later date, as the run of `spec` has it.
+
+    Only for windows of whole weeks: a week cut by the window has other sums.
+    """
+    lo, hi = spec.window
+    days = (computed_for - spec.as_of).days
+    return between_dates(activity, "period_active", lo + dt.timedelta(days=6), hi).withColumns({
+        "period_current": lit_date(spec.as_of),
+        "roll_cont_weeks": F.col("roll_cont_weeks") - F.lit(days).cast("long"),
+        "Recency": F.col("Recency") - F.lit(days).cast("long"),
+    })
+
+
 def _minutes(secs) -> F.Column:
     return F.round(F.col(secs) / F.lit(60.0), 0)
 

@@ -163,11 +163,11 @@ def default_backfill_dates(as_of=DEFAULT_AS_OF, weeks: int = 4) -> list[dt.date]
 def engagement_backfill(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Build the history partitions of several past run dates in one write.
 
-    Each date uses its own windows; the per-date plans are unioned and written
+    Each date uses its own windows, cut from weekly rows that are computed once; the per-date plans are unioned and written
     with dynamic partition overwrite, replacing only those partitions.
     """
     dates = [as_of_date(x) for x in (dates or default_backfill_dates())]
-    runs = [EngagementRun.open(spark, root, d) for d in dates]
+    runs = EngagementRun.open_all(spark, root, dates)
     rows = runs[0].rollup
     for r in runs[1:]:
         rows = rows.unionByName(r.rollup)
@@ -175,6 +175,8 @@ def engagement_backfill(spark: SparkSession, root: str, dates=None) -> DataFrame
     for d in dates:  # A date without rows ends with an empty partition.
         store.replace_partition(spark.createDataFrame([], rows.schema), name, "period_current", d.isoformat())
     store.replace_partitions(rows, name, partition_by="period_current")
+    for r in runs:
+        r.release()
     hist = store.read_ordered(name, rows.schema)
     return hist.where(F.col("period_current").isin([x.isoformat() for x in dates]))
 
@@ -185,11 +187,12 @@ def band_transitions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     d1 = d2 - dt.timedelta(days=7)
     cols = [f"{p}_cat" for p in WIDE_ORDER]
 
-    def runs_rows(d: dt.date, tag: str) -> DataFrame:
-        r = EngagementRun.open(spark, root, d).rollup.where(F.col("Product") == ALL_MEMBER)
+    def runs_rows(run: EngagementRun, tag: str) -> DataFrame:
+        r = run.rollup.where(F.col("Product") == ALL_MEMBER)
         return r.select("userid", "Product_usage_duration", *[F.col(c).alias(f"{tag}_{c}") for c in cols])
 
-    both = runs_rows(d1, "a").join(runs_rows(d2, "b"), ["userid", "Product_usage_duration"], "full_outer")
+    before, now = EngagementRun.open_all(spark, root, [d1, d2])
+    both = runs_rows(before, "a").join(runs_rows(now, "b"), ["userid", "Product_usage_duration"], "full_outer")
     pairs = both.select("userid", "Product_usage_duration", F.inline(F.array(*[
         F.struct(F.lit(c[:-4]).alias("metric"),
                  F.coalesce(F.col(f"a_{c}"), F.lit("Absent")).alias("from_band"),
@@ -226,10 +229,9 @@ def churn_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, lead_days:
     from readerpulse.operators import models
     d = as_of_date(as_of)
     trained_on = d - dt.timedelta(days=lead_days)
-    past = EngagementRun.open(spark, root, trained_on)
+    past, now = EngagementRun.open_all(spark, root, [trained_on, d])
     model = models.train_churn_model(models.training_rows(past.rollup))
     model.write().overwrite().save(past.store.path(f"models/churn_{trained_on.strftime('%Y%m%d')}"))
-    now = EngagementRun.open(spark, root, d)
     return models.score_churn(model, models.training_rows(now.rollup))
 
 
@@ -242,7 +244,7 @@ def engagement_segments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k:
 def engagement_band_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
     """Cut points and band shares of the last `weeks` weekly runs, with drift flags."""
     from readerpulse.operators import models
-    runs = [EngagementRun.open(spark, root, d) for d in default_backfill_dates(as_of, weeks)]
+    runs = EngagementRun.open_all(spark, root, default_backfill_dates(as_of, weeks))
     cuts, bands_ = runs[0].cuts, runs[0].metric_bands
     for r in runs[1:]:
         cuts = cuts.unionByName(r.cuts)

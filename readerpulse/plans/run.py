@@ -10,6 +10,7 @@ not from the clickstream. Jobs that run at the same time never see that folder.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -39,6 +40,22 @@ class EngagementRun:
         spec_kw = {k: kw.pop(k) for k in list(kw) if k in RunSpec.__dataclass_fields__}
         return cls(spark, root, RunSpec(as_of=as_of_date(as_of), **spec_kw), **kw)
 
+    @classmethod
+    def open_all(cls, spark: SparkSession, root: str, dates: list[dt.date], **kw) -> list["EngagementRun"]:
+        """Runs of several dates. Those with windows of whole weeks (Monday runs)
+        share one scan of the clickstream; `release` all of them together."""
+        runs = [cls.open(spark, root, d, **kw) for d in dates]
+        sharing = sorted((r for r in runs if r.spec.whole_weeks), key=lambda r: r.spec.as_of)
+        if len(sharing) > 1:
+            last = sharing[-1]
+            span = (last.spec.as_of - sharing[0].spec.as_of).days
+            wide = replace(last.spec, window_start_days=last.spec.window_start_days + span)
+            weekly = usage.weekly_activity(usage.scan_event_window(last.hits, wide), wide)
+            weekly = last._keep(weekly, "weekly_activity", store=False)
+            for r in sharing:
+                r.activity = usage.seen_from(weekly, last.spec.as_of, r.spec)
+        return runs
+
     # ---- helpers -------------------------------------------------------
     def _keep(self, df: DataFrame, name: str, store: bool = True) -> DataFrame:
         """Share an intermediate read by several later steps.

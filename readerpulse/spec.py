@@ -196,6 +196,12 @@ class RunSpec:
         return (self.as_of - dt.timedelta(days=self.window_start_days),
                 self.as_of - dt.timedelta(days=self.window_end_days))
 
+    @property
+    def whole_weeks(self) -> bool:
+        """Whether the window runs from a Monday to a Sunday."""
+        lo, hi = self.window
+        return lo.weekday() == 0 and hi.weekday() == 6
+
     @property
     def lower_products(self) -> tuple[str, ...]:
         return tuple(p.lower() for p in self.products)
