@@ -9,6 +9,8 @@ most documents carry a one-line notice only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +72,8 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.
 """,
 }
-#: Every known wording holds one of these, in any case: texts without them need no digest.
-ANCHORS = ("licen", "permission", "released", "distributed")
+#: What wordings are told by before any digest is taken, as patterns on lower-case text. None spans a separator or a spelling that varies.
+ANCHORS = ("licen", "permission", "released", "distributed", "apache", "mozilla", "gnu", "mpl", "cc0", "(?<![a-z0-9])cc(?![a-z0-9])")
 #: Spellings that count as equal, as pattern and replacement, on lower-case text with single spaces.
 SPELLINGS = (
     (r"\blicence", "license"),
@@ -94,31 +96,38 @@ def canonical(text: Column | str) -> Column:
     return column
 
 
-def may_be_licence(text: Column | str) -> Column:
-    """Whether the text holds one of `ANCHORS`."""
+def anchor(known: Column | str) -> Column:
+    """The first of `ANCHORS` in a canonical wording. Without one it is the empty pattern, which every text holds."""
+    return F.coalesce(*(F.when(F.regexp_like(known, F.lit(pattern)), pattern) for pattern in ANCHORS), F.lit(""))
+
+
+def holds_any(text: Column | str, anchors: Iterable[str]) -> Column:
+    """Whether the text holds one of the patterns, in any case."""
     small = F.lower(text)
     held = F.lit(False)
-    for anchor in ANCHORS:
-        held |= F.contains(small, F.lit(anchor))
+    for pattern in anchors:
+        held |= F.regexp_like(small, F.lit(pattern))
     return held
 
 
 def known_licences(spark: SparkSession, texts: dict[str, str] = TEXTS) -> DataFrame:
-    """Columns `licence` and `digest`, one row per known wording: notices, and whole texts with and without a heading."""
+    """Columns `licence`, `digest` and `anchor`, one row per known wording: notices, and whole texts with and without a heading."""
     notices = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
     headings = [(spdx, f"{heading}\n{text}") for spdx, text in texts.items() for heading in ("", *NAMES.get(spdx, ()), f"{spdx} License ({spdx})")]
-    known = spark.createDataFrame(notices + headings, "licence string, wording string")
-    return known.where(may_be_licence("wording")).select("licence", F.sha2(canonical("wording"), 256).alias("digest")).distinct()
+    known = spark.createDataFrame(notices + headings, "licence string, wording string").select("licence", canonical("wording").alias("known"))
+    return known.select("licence", F.sha2("known", 256).alias("digest"), anchor("known").alias("anchor")).distinct()
 
 
 def find_licences(documents: DataFrame, licences: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document or line that is a known licence wording: id, `line` (from 1; 0 for the whole document) and `licence`.
 
     A document of one line is reported as a document. Null and empty texts have
-    no licence. Repeated rows are reported once each.
+    no licence. Repeated rows are reported once each. Only texts and lines with an
+    anchor of some licence are digested.
     """
+    anchors = [row.anchor for row in licences.select("anchor").distinct().collect()]
     lines = F.split(text, "\n")
     units = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text)), lines)).otherwise(lines)
-    candidates = documents.where(may_be_licence(text)).select(id_column, F.posexplode(units).alias("line", "_unit")).where(may_be_licence("_unit"))
+    candidates = documents.where(holds_any(text, anchors)).select(id_column, F.posexplode(units).alias("line", "_unit")).where(holds_any("_unit", anchors))
     digests = candidates.select(id_column, "line", F.sha2(canonical("_unit"), 256).alias("digest"))
-    return digests.join(licences, "digest").select(id_column, "line", "licence")
+    return digests.join(licences.select("licence", "digest"), "digest").select(id_column, "line", "licence")
