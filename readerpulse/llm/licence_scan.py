@@ -9,7 +9,9 @@ most documents carry a one-line notice only.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,28 @@ NOTICES = (
     "This project is licensed under {}",
     "SPDX-License-Identifier: {}",
 )
-#: Whole texts of short licences.
+_BSD_TERMS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+#: Whole texts of short licences, which often stand below a heading. Those of long ones are files in `licences`.
 TEXTS = {
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -70,10 +93,49 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.
+""",
+    "0BSD": """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+""",
+    "BSD-2-Clause": _BSD_TERMS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_TERMS + _BSD_NAMES + _BSD_DISCLAIMER,
+    "Unlicense": """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors
+of this software dedicate any and all copyright interest in the
+software to the public domain. We make this dedication for the benefit
+of the public at large and to the detriment of our heirs and
+successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this
+software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR
+OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <https://unlicense.org/>
 """,
 }
-#: What wordings are told by before any digest is taken, as patterns on lower-case text. None spans a separator or a spelling that varies.
-ANCHORS = ("licen", "permission", "released", "distributed", "apache", "mozilla", "gnu", "mpl", "cc0", "(?<![a-z0-9])cc(?![a-z0-9])")
+#: What wordings are told by before any digest is taken, in lower case. None spans a separator or a spelling that varies.
+ANCHORS = ("licen", "permission", "redistribution", "released", "distributed", "apache", "mozilla", "creative", "gnu", "mpl", "cc0", "cc")
+#: Anchors that many words hold, and how they look as words of their own.
+WORDS = {"cc": "cc(?![a-z0-9])(?<![a-z0-9]cc)"}
 #: Spellings that count as equal, as pattern and replacement, on lower-case text with single spaces.
 SPELLINGS = (
     (r"\blicence", "license"),
@@ -82,7 +144,9 @@ SPELLINGS = (
     (r"\b(?:the|a|an) ", ""),
     (r"\bnon commercial\b", "noncommercial"),
     (r"\bsub license", "sublicense"),
-    (r"\bcopyright owners?\b", "copyright holder"),
+    (r"\bcopyright (?:owner|holder)s?\b", "copyright holder"),
+    (r"\bneither name of .{1,99}? nor names of (?:its )?contributors\b", "neither name of copyright holder nor names of its contributors"),
+    (r"\bhttps\b", "http"),
 )
 
 
@@ -96,26 +160,48 @@ def canonical(text: Column | str) -> Column:
     return column
 
 
+def _holds(small: Column | str, word: str) -> Column:
+    held = F.contains(small, F.lit(word))
+    return held & F.regexp_like(small, F.lit(WORDS[word])) if word in WORDS else held
+
+
 def anchor(known: Column | str) -> Column:
-    """The first of `ANCHORS` in a canonical wording. Without one it is the empty pattern, which every text holds."""
-    return F.coalesce(*(F.when(F.regexp_like(known, F.lit(pattern)), pattern) for pattern in ANCHORS), F.lit(""))
+    """The first of `ANCHORS` in a canonical wording. Without one it is the empty string, which every text holds."""
+    return F.coalesce(*(F.when(_holds(known, word), word) for word in ANCHORS), F.lit(""))
 
 
 def holds_any(text: Column | str, anchors: Iterable[str]) -> Column:
-    """Whether the text holds one of the patterns, in any case."""
+    """Whether the text holds one of the anchors, in any case."""
     small = F.lower(text)
     held = F.lit(False)
-    for pattern in anchors:
-        held |= F.regexp_like(small, F.lit(pattern))
+    for word in anchors:
+        held |= _holds(small, word)
     return held
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """Licence and whole text of each file in `licences`, in all its printings.
+
+    Those are the text as published, the same without its notes on how to apply
+    it, and with the copyright line of those notes filled in.
+    """
+    found = []
+    for file in (resources.files("readerpulse.llm") / "licences").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        filled = re.sub(r"(?m)^.*\[yyyy\].*$", "", text)
+        found += [(file.name.removesuffix(".txt").split("_")[0], printing) for printing in dict.fromkeys((text, terms, terms + end, filled))]
+    return found
+
+
 def known_licences(spark: SparkSession, texts: dict[str, str] = TEXTS) -> DataFrame:
     """Columns `licence`, `digest` and `anchor`, one row per known wording: notices, and whole texts with and without a heading."""
     notices = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
     headings = [(spdx, f"{heading}\n{text}") for spdx, text in texts.items() for heading in ("", *NAMES.get(spdx, ()), f"{spdx} License ({spdx})")]
-    known = spark.createDataFrame(notices + headings, "licence string, wording string").select("licence", canonical("wording").alias("known"))
-    return known.select("licence", F.sha2("known", 256).alias("digest"), anchor("known").alias("anchor")).distinct()
+    # The conditions of short licences are numbered or have bullets.
+    headings += [(spdx, re.sub(r"(?m)^\d\. ", "", wording)) for spdx, wording in headings]
+    known = spark.createDataFrame(notices + headings + long_texts(), "licence string, wording string").select("licence", canonical("wording").alias("known"))
+    return known.select("licence", F.sha2("known", 256).alias("digest"), anchor(F.col("known")).alias("anchor")).distinct()
 
 
 def find_licences(documents: DataFrame, licences: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
