@@ -1,9 +1,9 @@
 """Mixing sources to target weights by temperature.
 
 A source's weight is its share of all tokens raised to an exponent and
-normalised: 1 keeps the shares, 0 makes all sources equal. The exponent is found
-by bisection, so that the weights reach a target entropy without repeating any
-source more often than allowed.
+normalised: 1 keeps the shares, 0 makes all sources equal. No source is repeated
+more often than allowed: its weight ends there, whatever the others do. The
+exponent is found by bisection, so that these weights reach a target entropy.
 
 The weights are then realised in blocks. Each source's documents are dealt into
 blocks, every pass over the source takes them in an order of its own, and the
@@ -39,48 +39,70 @@ def bisected(low: float, high: float, too_low) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(BISECTIONS)), start, halve, lambda range_: range_["high"])
 
 
-def entropy(shares: Column, exponent: Column) -> Column:
-    """Entropy, in nats, of shares raised to an exponent and normalised."""
+def entropy(amounts: Column) -> Column:
+    """Entropy, in nats, of amounts once they are normalised."""
     start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("logs"))
     return F.aggregate(
-        shares,
+        amounts,
         start,
-        lambda done, p: F.struct((done["sum"] + F.pow(p, exponent)).alias("sum"), (done["logs"] + F.pow(p, exponent) * F.log(p)).alias("logs")),
-        lambda done: F.log(done["sum"]) - exponent * done["logs"] / done["sum"],
+        lambda done, x: F.struct((done["sum"] + x).alias("sum"), (done["logs"] + F.when(x > 0, x * F.log(x)).otherwise(0.0)).alias("logs")),
+        lambda done: F.log(done["sum"]) - done["logs"] / done["sum"],
     )
 
 
+def level(shares: Column, exponent: Column, max_passes: float, wanted: float | Column) -> Column:
+    """The factor on shares raised to `exponent` at which they add up to `wanted`, none growing beyond `max_passes` times.
+
+    `shares` ascend, so those that reach the limit come first: each takes its part
+    out of what the others have to fill.
+    """
+    start = F.struct(F.lit(wanted).cast("double").alias("left"), F.aggregate(shares, F.lit(0.0), lambda done, p: done + F.pow(p, exponent)).alias("raised"))
+
+    def take_out(rest: Column, p: Column) -> Column:
+        full = (rest["left"] * F.pow(p, exponent - 1) > max_passes * rest["raised"]) & (rest["raised"] > F.pow(p, exponent))
+        return F.when(full, F.struct((rest["left"] - max_passes * p).alias("left"), (rest["raised"] - F.pow(p, exponent)).alias("raised"))).otherwise(rest)
+
+    return F.aggregate(shares, start, take_out, lambda rest: rest["left"] / rest["raised"])
+
+
 def source_weights(tokens: DataFrame, evenness: float, max_passes: float, budget: int | None = None) -> DataFrame:
     """Add `exponent`, `weight` and `budget` (tokens to take) to a table of `source` and `tokens`, one row per source.
 
     `evenness` is the least entropy wanted, as a part of the highest possible, which
     is that of equal sources; shares that are even enough stay. `max_passes` limits how often a source is read, and wins
-    over the target. Without a total `budget`, it is the smallest that takes every
-    document at least once. With one that no exponent can meet within `max_passes`,
+    over the target: a source that reaches it stays there, while the others go on. Without a total `budget`, it is the
+    smallest that takes every document at least once. With one that cannot be met within `max_passes`,
     shares are kept as they are. Sources without tokens get no weight.
     """
     everything = W.partitionBy()
     known = tokens.where(F.col("tokens") > 0).withColumn("share", F.col("tokens") / F.sum("tokens").over(everything))
-    totals = known.agg(F.collect_list("share").alias("shares"), F.max("share").alias("most"), F.min("share").alias("least"), F.sum("tokens").alias("total"))
+    totals = known.agg(F.array_sort(F.collect_list("share")).alias("shares"), F.max("share").alias("most"), F.sum("tokens").alias("total"))
+    most_passes = max(max_passes, 1.0) if budget is None else max_passes
+
+    def factor(exponent: Column) -> Column:
+        """Without a budget, the largest source is read once."""
+        return F.pow("most", 1 - exponent) if budget is None else level(F.col("shares"), exponent, most_passes, budget / F.col("total"))
+
+    def taken(share: Column, exponent: Column, by: Column) -> Column:
+        """Tokens to take from a source, as a part of all there are."""
+        return F.least(by * F.pow(share, exponent), most_passes * share)
+
+    def mixed(exponent: Column) -> Column:
+        """Entropy of the mix. The factor is computed once, as the single element of an array."""
+        return F.transform(F.array(factor(exponent)), lambda by: entropy(F.transform("shares", lambda p: taken(p, exponent, by))))[0]
+
     target = F.log(F.size("shares").cast("double")) * evenness
-    by_entropy = F.when(F.size("shares") < 2, F.lit(1.0)).otherwise(bisected(0.0, 1.0, lambda a: entropy(F.col("shares"), a) > target))
-
-    def passes(exponent: Column) -> Column:
-        """How often the most repeated source, the smallest, is read."""
-        if budget is None:
-            return F.pow(F.col("most") / F.col("least"), 1 - exponent)
-        norm = F.aggregate("shares", F.lit(0.0), lambda done, p: done + F.pow(p, exponent))
-        return F.pow("least", exponent - 1) / norm * budget / F.col("total")
-
-    by_passes = bisected(0.0, 1.0, lambda a: passes(a) > max_passes)
-    exponent = totals.select(F.greatest(by_entropy, by_passes).alias("exponent")).first()
-    if exponent is None or exponent[0] is None:
+    keep = entropy(F.col("shares")) >= target
+    if budget is not None:
+        keep |= F.lit(budget) > most_passes * F.col("total")
+    exponent = F.when(keep, F.lit(1.0)).otherwise(bisected(0.0, 1.0, lambda a: mixed(a) > target))
+    found = totals.where("total > 0").select("*", exponent.alias("exponent")).select("exponent", factor(F.col("exponent")).alias("factor")).first()
+    if found is None:
         return known.selectExpr("source", "tokens", "1D exponent", "1D weight", "tokens budget")
-    raised = known.withColumn("exponent", F.lit(exponent[0])).withColumn("raised", F.pow("share", "exponent"))
-    weighted = raised.withColumn("weight", F.col("raised") / F.sum("raised").over(everything))
+    part = taken(F.col("share"), F.lit(found.exponent), F.lit(found.factor)) if found.exponent < 1 else F.col("share")
+    weighted = known.withColumn("exponent", F.lit(found.exponent)).withColumn("part", part).withColumn("weight", F.col("part") / F.sum("part").over(everything))
     if budget is None:
-        total = F.max(F.col("tokens") / F.col("weight")).over(everything)
-        due = F.greatest("tokens", F.round(F.col("weight") * total).cast("long"))
+        due = F.greatest("tokens", F.round(F.col("part") / F.col("share") * F.col("tokens")).cast("long"))
     else:
         due = F.round(F.col("weight") * budget).cast("long")
     return weighted.select("source", "tokens", "exponent", "weight", due.alias("budget"))
