@@ -4,7 +4,7 @@ Known shapes are patterns (`SHAPES`). Beside them, any long run of token
 characters is a candidate: a window slides over it, the count of each character
 is kept up to date as one enters and one leaves, and the run is reported where
 the Shannon entropy of a window reaches the limit of its character class.
-Allow-listed strings, such as a plain alphabet, are suppressed.
+Windows that touch an allow-listed string, such as a plain alphabet, do not count.
 
 All steps are column expressions on single rows: nothing is shuffled.
 """
@@ -54,7 +54,7 @@ RANDOM = Shape(
     "random",
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{" + str(WINDOW) + ",}",
 )
-#: A candidate that holds one of these, in either case, is no secret.
+#: These, in either case, are no part of a secret. What stands beside them may be one.
 ALLOWED = ("0123456789", "abcdefghij", "example", "placeholder", "xxxxxxxx")
 KINDS = tuple(s.kind for s in (*SHAPES, RANDOM))
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
@@ -111,12 +111,17 @@ def highest_entropy(candidate: Column, characters: str) -> Column:
 
 
 def looks_random(candidate: Column) -> Column:
-    """Whether a candidate reaches the entropy limit of its class and holds no allow-listed string."""
-    verdict = F.lit(False)
-    for cls in reversed(CLASSES):
-        within = F.translate(candidate, cls.characters, "") == ""
-        verdict = F.when(within, highest_entropy(candidate, cls.characters) >= cls.limit).otherwise(verdict)
-    return ~F.regexp_like(candidate, F.lit("(?i)" + "|".join(ALLOWED))) & verdict
+    """Whether a candidate reaches the entropy limit of its class in a window free of allow-listed strings."""
+
+    def verdict(part: Column) -> Column:
+        reached = F.lit(False)
+        for cls in reversed(CLASSES):
+            within = F.translate(candidate, cls.characters, "") == ""
+            reached = F.when(within, highest_entropy(part, cls.characters) >= cls.limit).otherwise(reached)
+        return F.regexp_like(part, F.lit(RANDOM.pattern)) & reached
+
+    # What stands between allow-listed strings is judged like a candidate of its own.
+    return F.exists(F.split(candidate, "(?i)" + "|".join(ALLOWED), -1), verdict)
 
 
 def scan(documents: DataFrame, text: str = "text") -> DataFrame:
