@@ -12,7 +12,9 @@ from html.parser import HTMLParser
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown as such.
-HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea button".split())
+HIDDEN = frozenset("head title script style noscript template svg math iframe object select textarea button".split())
+#: Elements that may stand in the head. Any other ends it, as pages may leave its end out.
+HEAD = frozenset("title base link meta style script noscript template".split())
 #: Elements that end an open element of the same group, which pages often leave unclosed.
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Where the search for an unclosed element stops.
@@ -35,7 +37,7 @@ class Block:
 
 @dataclass
 class Page:
-    """`blocks` in page order, parents first. `text` holds (number of the block, run of text) in page order."""
+    """`blocks` in page order, parents first. The first is the page itself, and stands for `html` and `body`, which pages may leave out. `text` holds (number of the block, run of text) in page order."""
 
     blocks: list[Block] = field(default_factory=lambda: [Block(-1, "#page")])
     text: list[tuple[int, str]] = field(default_factory=list)
@@ -55,8 +57,12 @@ class _Reader(HTMLParser):
                 self.handle_data(" ")
             return
         blocks = self.page.blocks
+        if tag in ("html", "body"):
+            self._close({"head"})
+            blocks[0].attributes |= {name for name, _ in attrs}
+            return
         # A paragraph ends where the next block starts.
-        self._close({"p"} | ENDS_ITSELF.get(tag, set()))
+        self._close({"p"} | ENDS_ITSELF.get(tag, set()) | (set() if tag in HEAD else {"head"}))
         self.links = 0
         given = dict(attrs)
         words = WORD.findall(" ".join(given.get(name) or "" for name in ("class", "id", "role")).lower())
@@ -88,10 +94,12 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.page.blocks[self.open[-1]].tag == "head" and data.strip():
+            self._close({"head"})
         block = self.page.blocks[self.open[-1]]
         if not block.hidden:
             self.page.text.append((self.open[-1], data))
-            length = len(data) - data.count(" ")
+            length = len("".join(data.split()))
             block.text_length += length
             block.link_length += length if self.links else 0
 

@@ -24,8 +24,6 @@ from readerpulse.llm.page_layouts import MAIN, OTHER
 
 #: Added to every count, so that nothing is impossible.
 PRIOR = 1.0
-#: A log-probability that is as good as none.
-NEVER = -1e9
 #: Log-likelihoods (other, main) by feature or potential. A feature not seen in training speaks for neither.
 Model = dict[str, tuple[float, float]]
 
@@ -37,14 +35,22 @@ def features(block: Block) -> Iterator[str]:
         yield f"word {word}"
 
 
+def outline(page: Page) -> Iterator[str]:
+    """What speaks for the state of the page itself: the kinds of blocks that stand directly in it, and text outside links."""
+    yield from {f"holds {block.tag}" for block in page.blocks[1:] if block.parent == 0}
+    if page.blocks[0].text_length > page.blocks[0].link_length:
+        yield "holds text"
+
+
 def potentials(parent: int, block: Block) -> tuple[str, str]:
-    """Names of the potential between a parent's state and this block: for its tag, and for any."""
-    return f"parent {parent} {block.tag}", f"parent {parent}"
+    """Names of the potential between a parent's state and this block: for its tag, and for any. The page itself is a parent of its own kind."""
+    kind = "parent" if block.parent else "page"
+    return f"{kind} {parent} {block.tag}", f"{kind} {parent}"
 
 
 def labelled(page: Page) -> list[int]:
     """States of a labelled page's blocks: 1 within `data-main`, 0 elsewhere and within `data-other`."""
-    states = [0]
+    states = [int(MAIN in page.blocks[0].attributes)]
     for block in page.blocks[1:]:
         states.append(0 if OTHER in block.attributes else 1 if MAIN in block.attributes else states[block.parent])
     return states
@@ -59,6 +65,7 @@ def train(pages: DataFrame, html: str = "html") -> Model:
             for text in batch.column(0).to_pylist():
                 page = read_page(text or "")
                 states = labelled(page)
+                seen.update((name, states[0]) for name in ("root", *outline(page)))
                 for block, state in zip(page.blocks[1:], states[1:], strict=True):
                     seen.update((name, state) for name in potentials(states[block.parent], block))
                     seen.update((feature, state) for feature in features(block))
@@ -67,12 +74,14 @@ def train(pages: DataFrame, html: str = "html") -> Model:
 
     counted = pages.select(html).mapInArrow(count, "feature string, state int, n long").groupBy("feature", "state").agg(F.sum("n").alias("n"))
     counts = {(row.feature, row.state): row.n for row in counted.collect()}
-    totals = [sum(counts.get((f"parent {parent}", s), 0) for parent in (0, 1)) for s in (0, 1)]
+    totals = [sum(counts.get((f"{kind} {parent}", s), 0) for kind in ("parent", "page") for parent in (0, 1)) for s in (0, 1)]
+    pages_in = [counts.get(("root", s), 0) for s in (0, 1)]
     model: Model = {}
     for feature in {feature for feature, _ in counts}:
         n = [counts.get((feature, s), 0) + PRIOR for s in (0, 1)]
         # A potential is a distribution over the child's states; a feature is one outcome among all in each state.
-        of = (sum(n), sum(n)) if feature.startswith("parent") else (totals[0] + 2 * PRIOR, totals[1] + 2 * PRIOR)
+        outcomes = pages_in if feature.startswith("holds ") else totals
+        of = (sum(n), sum(n)) if feature.startswith(("parent ", "page ", "root")) else (outcomes[0] + 2 * PRIOR, outcomes[1] + 2 * PRIOR)
         model[feature] = (math.log(n[0] / of[0]), math.log(n[1] / of[1]))
     return model
 
@@ -83,12 +92,12 @@ def _log_sum(a: float, b: float) -> float:
 
 
 def probabilities(page: Page, model: Model) -> list[float]:
-    """Each block's probability to be main text, given the whole page. The page itself is no main text."""
+    """Each block's probability to be main text, given the whole page. The page itself is one where main text stands directly in it."""
     blocks = page.blocks
     given = [[next(model[name] for name in potentials(parent, block) if name in model) for parent in (0, 1)] for block in blocks]
     known = [[0.0, 0.0] for _ in blocks]
-    for own, block in zip(known, blocks, strict=True):
-        for feature in features(block):
+    for i, (own, block) in enumerate(zip(known, blocks, strict=True)):
+        for feature in features(block) if i else ("root", *outline(page)):
             other, main = model.get(feature, (0.0, 0.0))
             own[0] += other
             own[1] += main
@@ -101,7 +110,8 @@ def probabilities(page: Page, model: Model) -> list[float]:
         above[0] += up[i][0]
         above[1] += up[i][1]
     # Downward: a child hears what its parent knows from everywhere else.
-    belief = [(0.0, NEVER)]
+    total = _log_sum(*known[0])
+    belief = [(known[0][0] - total, known[0][1] - total)]
     for i in range(1, len(blocks)):
         other, main = belief[blocks[i].parent]
         other, main = other - up[i][0], main - up[i][1]

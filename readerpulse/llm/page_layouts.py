@@ -2,12 +2,14 @@
 
 The pages are composed by rule and their words are filler: what they teach is
 where main text stands in a page. The element with the attribute `data-main`
-holds the main text, except for the parts marked `data-other`.
+holds the main text, except for the parts marked `data-other`. On every fourth
+page that is `body`: the main text stands directly in the page.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,9 +54,15 @@ def layout(number: int) -> str:
     inner = [f"<h1>{words(2, 9)}</h1>"] * pick.randint(0, 1) + [fill(pick.choice(TEXT)) for _ in range(pick.randint(1, 12))]
     inner += [fill(pick.choice(WITHIN))] * (pick.random() < 0.3)
     main = pick.choice(CONTAINERS).format(m=MAIN, t="".join(inner))
-    before = "".join(map(fill, pick.sample(BEFORE, pick.randint(1, 4))))
-    after = "".join(map(fill, pick.sample(AFTER, pick.randint(1, 5))))
-    return f"<html><body>{before}{main}{after}</body></html>"
+    before = [fill(part) for part in pick.sample(BEFORE, pick.randint(1, 4))]
+    after = [fill(part) for part in pick.sample(AFTER, pick.randint(1, 5))]
+    if number % 4 == 3:
+        before, after = ([re.sub(r"^<\w+", rf"\g<0> {OTHER}", part) for part in parts] for parts in (before, after))
+        main = "".join(inner) + fill("{t}") * (pick.random() < 0.3)
+        return f"<html><body {MAIN}>{''.join(before)}{main}{''.join(after)}</body></html>"
+    # A few words may stand beside an article that has an element of its own.
+    after += [fill("<p>{s}</p>")] * (number % 16 == 0)
+    return f"<html><body>{''.join(before)}{main}{''.join(after)}</body></html>"
 
 
 def labelled_pages(spark: SparkSession, pages: int = 600, first: int = 0) -> DataFrame:
