@@ -221,7 +221,7 @@ def hits_incremental_load(spark: SparkSession, root: str, cutoffs=None, state: s
     from readerpulse.sources import ingest
     r = _run(spark, root, DEFAULT_AS_OF)
     tag = state or xxhash.xxh64_hexdigest(root.rstrip("/"))
-    loader = ingest.IncrementalHitsLoader(r.store, f"hits_incremental_{tag}", f"hits_incremental_log_{tag}")
+    loader = ingest.IncrementalHitsLoader(r.store, f"hits_incremental_{tag}")
     cuts = cutoffs or ingest.daily_cutoffs(spark, r.hits)
     return loader.run(r.hits, cuts)
 

@@ -42,15 +42,12 @@ class RunStopped(RuntimeError):
 def publish_history(store: TableStore, df: DataFrame, name: str, as_of: dt.date, append: bool = False) -> DataFrame:
     """Write a run's rows into its date partition and return that partition."""
     if append:
-        store.append(df, name, partition_by="period_current")
-    else:
-        store.replace_partition(df, name, "period_current", as_of.isoformat())
-    return current_slice(store, name, df.schema, as_of)
+        return store.append(df, name, partition_by="period_current")
+    return store.replace_partitions(df, name, partition_by="period_current", values=[as_of])
 
 
-def current_slice(store: TableStore, name: str, schema, as_of: dt.date) -> DataFrame:
-    hist = store.read_ordered(name, schema)
-    return hist.where(F.col("period_current") == as_of.isoformat())
+def current_slice(store: TableStore, name: str, as_of: dt.date) -> DataFrame:
+    return store.read(name, [as_of])
 
 
 def engagement_rollup_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, append: bool = False,
@@ -101,7 +98,7 @@ def engagement_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, export_t
                    append: bool = False, names: TableNames = NAMES, **options) -> DataFrame:
     """Run every step for one date and return the current engagement table.
 
-    Reused intermediates and the returned rows lie in a folder of the run's own,
+    Reused intermediates lie in a folder of the run's own, which goes when it ends,
     so other jobs may write the published tables meanwhile. `stop_after` ends the
     run after the named step, as a failure would; running again with the same date
     restarts from the beginning and ends exactly as one clean run.
@@ -126,7 +123,7 @@ def engagement_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, export_t
         current = own.overwrite(run.rollup, "current")
         publish_history(store, current, names.engagement_history, d, append)
         step("engagement_history")
-        store.overwrite(current, names.engagement_current)
+        published = store.overwrite(current, names.engagement_current)
         step("engagement_current")
         sections = own.overwrite(reports.section_rollup(current, sections_by_horizon, d), "sections")
         publish_history(store, sections, names.section_history, d, append)
@@ -138,10 +135,10 @@ def engagement_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, export_t
         export_csv(current, export_folder(store, export_template, d))
         export_csv(sections, export_folder(store, section_export_template or store.path("exports/section_current_%s"), d))
         step("exports")
-        return current
+        return published
     finally:
         run.release()
-        own.drop(keep={"current"})
+        own.drop()
 
 
 def engagement_restart(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, stop_after: str = "engagement_history") -> DataFrame:
@@ -151,8 +148,7 @@ def engagement_restart(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, stop
     except RunStopped:
         pass
     engagement_run(spark, root, as_of)
-    run = EngagementRun.open(spark, root, as_of)
-    return current_slice(run.store, NAMES.engagement_history, run.rollup.schema, run.spec.as_of)
+    return current_slice(TableStore(spark), NAMES.engagement_history, as_of_date(as_of))
 
 
 def default_backfill_dates(as_of=DEFAULT_AS_OF, weeks: int = 4) -> list[dt.date]:
@@ -163,22 +159,18 @@ def default_backfill_dates(as_of=DEFAULT_AS_OF, weeks: int = 4) -> list[dt.date]
 def engagement_backfill(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Build the history partitions of several past run dates in one write.
 
-    Each date uses its own windows, cut from weekly rows that are computed once; the per-date plans are unioned and written
-    with dynamic partition overwrite, replacing only those partitions.
+    Each date uses its own windows, cut from weekly rows that are computed once; the
+    per-date plans are unioned and written together, and replace only those partitions.
     """
     dates = [as_of_date(x) for x in (dates or default_backfill_dates())]
     runs = EngagementRun.open_all(spark, root, dates)
     rows = runs[0].rollup
     for r in runs[1:]:
         rows = rows.unionByName(r.rollup)
-    store, name = runs[0].store, NAMES.engagement_history
-    for d in dates:  # A date without rows ends with an empty partition.
-        store.replace_partition(spark.createDataFrame([], rows.schema), name, "period_current", d.isoformat())
-    store.replace_partitions(rows, name, partition_by="period_current")
+    filled = runs[0].store.replace_partitions(rows, NAMES.engagement_history, "period_current", dates)
     for r in runs:
         r.release()
-    hist = store.read_ordered(name, rows.schema)
-    return hist.where(F.col("period_current").isin([x.isoformat() for x in dates]))
+    return filled
 
 
 def band_transitions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

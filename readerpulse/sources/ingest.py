@@ -5,11 +5,9 @@ other rows pass unchanged (no trimming, case folding or deduplication).
 Clean tables are partitioned by their day column so every later window read
 prunes partitions.
 
-Incremental loads add rows by arrival time. Each load writes under
-`activity_date=<day>/load_id=<n>`, replacing only its own sub-partitions, so
-repeating a load or restarting one that stopped midway adds nothing, while
-late rows land inside older day partitions. A progress table records each
-completed load and the day partitions it changed.
+Incremental loads add rows by arrival time, also to older day partitions. A
+load's rows and its cutoff are published together, so repeating a load or
+restarting one that stopped midway adds nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from readerpulse.functions.columns import leading_date
 from readerpulse.sources.readers import between_dates
@@ -43,10 +40,7 @@ def ingest_hits(store: TableStore, hits: DataFrame, clean: str = "hits_clean",
     """Write accepted hits by day (replacing the days written) and the rest to quarantine."""
     accepted, rejected = split_hits(hits)
     store.overwrite(rejected, quarantine)
-    table = store.replace_partitions(accepted, clean, partition_by="activity_date").select(*hits.columns)
-    # The table may hold days of other loads. There are few days, so their list is small.
-    days = F.broadcast(accepted.select(F.col("activity_date").alias("day")).distinct())
-    return table.join(days, F.col("activity_date").eqNullSafe(F.col("day")), "left_semi")
+    return store.replace_partitions(accepted, clean, partition_by="activity_date")
 
 
 def accounts_with_start(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -61,32 +55,25 @@ def ingest_accounts(store: TableStore, accounts: DataFrame, lo: dt.date, hi: dt.
     start = F.col("contractStartDate")
     bad = rows.where(start.isNotNull() & (start != "") & ~F.col("start_valid"))
     store.overwrite(bad, quarantine)
-    table = store.replace_partitions(rows, clean, partition_by="snapshot_date").select(*rows.columns)
-    return between_dates(table, "snapshot_date", lo, hi)
+    return store.replace_partitions(rows, clean, partition_by="snapshot_date")
 
 
-LOAD_LOG = StructType([
-    StructField("load_id", LongType()),
-    StructField("cutoff", TimestampType()),
-    StructField("activity_date", DateType()),
-    StructField("rows", LongType()),
-])
+LOADS = "load_id long, cutoff timestamp, activity_date date"
 
 
 class IncrementalHitsLoader:
     """Load hits in arrival-time batches into a clean day-partitioned table."""
 
-    def __init__(self, store: TableStore, clean: str = "hits_incremental", log: str = "hits_incremental_log"):
+    def __init__(self, store: TableStore, clean: str = "hits_incremental"):
         self.store = store
         self.clean = clean
-        self.log = log
 
     def completed(self) -> tuple[int, dt.datetime | None]:
         """Number of loads already committed and the last one's cutoff."""
-        if not self.store.exists(self.log):
+        if not self.store.exists(self.clean):
             return 0, None
-        last = self.store.read_ordered(self.log, LOAD_LOG).agg(F.max("load_id"), F.max("cutoff")).first()
-        return (0, None) if last[0] is None else (int(last[0]) + 1, last[1])
+        note = self.store.version(self.clean).note
+        return note["load_id"] + 1, dt.datetime.fromisoformat(note["cutoff"])
 
     def load(self, hits: DataFrame, after: dt.datetime | None, cutoff: dt.datetime, load_id: int) -> None:
         """Load rows with loaded_ts after `after` and at or before `cutoff`."""
@@ -94,14 +81,15 @@ class IncrementalHitsLoader:
         if after is not None:
             window = window & (F.col("loaded_ts") > F.lit(after))
         accepted, _ = split_hits(hits.where(window))
-        batch = accepted.withColumn("load_id", F.lit(load_id).cast("long"))
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("activity_date", "load_id").parquet(self.store.path(self.clean)))
-        # Counted from the partitions just written; a load without rows is logged without a day.
-        written = self.store.read_ordered(self.clean, batch.schema).where(F.col("load_id") == load_id)
-        changed = written.groupBy("activity_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-        done = hits.sparkSession.range(1).select(F.lit(load_id).cast("long").alias("load_id"), F.lit(cutoff).alias("cutoff"))
-        self.store.append(done.join(changed, F.lit(True), "left").select(*LOAD_LOG.fieldNames()), self.log)
+        self.store.append(accepted, self.clean, partition_by="activity_date", note={"load_id": load_id, "cutoff": cutoff.isoformat()})
+
+    def loads(self) -> DataFrame:
+        """Every load with its cutoff and each day partition it changed (null if none)."""
+        log, rows = self.store.log(self.clean), {}
+        for version in map(log.get, log.numbers()):
+            days = [dt.date.fromisoformat(p.split("=")[1]) for p in version.changed] or [None]
+            rows.setdefault(version.note["load_id"], [(version.note["load_id"], dt.datetime.fromisoformat(version.note["cutoff"]), day) for day in days])
+        return self.store.spark.createDataFrame([r for load in rows.values() for r in load], LOADS)
 
     def run(self, hits: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
         """Load what arrived since the last completed cutoff, in steps that end at the later ones of `cutoffs`."""

@@ -50,6 +50,7 @@ def test_load_without_rows_is_logged(spark, store, root):
     newest = hits.agg(F.max("loaded_ts")).first()[0]
     loader.run(hits, [newest, newest + dt.timedelta(days=1)])
     assert loader.completed() == (2, newest + dt.timedelta(days=1))
+    assert [(r.load_id, r.activity_date) for r in loader.loads().where("load_id = 1").collect()] == [(1, None)]
 
 
 def test_accounts_ingest_returns_the_range_asked_for(spark, store, root):
