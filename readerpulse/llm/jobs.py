@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.llm import byte_bpe, hilbert_shards, licence_scan, main_text, mixing, page_layouts, quality_ledger, secret_scan, simhash, url_rules, vector_neighbours
+from readerpulse.llm import byte_bpe, collocations, hilbert_shards, licence_scan, main_text, mixing, packing, page_layouts, quality_ledger, secret_scan, simhash, url_rules, vector_neighbours
 from readerpulse.llm.session import prepare
 
 SHARDS = 40
@@ -22,6 +22,10 @@ URL_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 EVENNESS, MAX_PASSES = 0.98, 1.5
 POLICY = "general-text"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Documents are packed as ids of this tokenizer, each with the end id behind it.
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+#: Occurrences of a collocation at least, and how many are listed per language.
+PHRASE_COUNT, TOP_PHRASES = 100, 2000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +110,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles differ in at most three bits."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"), distance=3, words=3)
     return groups.select("doc_id", simhash.fingerprint_hex("simhash").alias("fingerprint"), "component_id")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    counts = collocations.phrase_counts(_table(spark, folder, "documents"), PHRASE_COUNT).checkpoint()
+    return collocations.collocations(counts, TOP_PHRASES).withColumnRenamed("grp", "lang")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Documents packed into training windows of up to 2,048 tokens: where each piece lies, with a checksum of its ids."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    pieces = packing.pack(_table(spark, folder, "documents"), packing.read_tokenizer(path), END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step_group")
