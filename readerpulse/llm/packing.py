@@ -30,7 +30,9 @@ SIZES = (2048, 1024, 512, 256)
 #: Tokens of a step group.
 STEP_TOKENS = 16 * SIZES[0]
 #: Stretches between spaces whose ids a worker keeps, and the longest it keeps.
-KEPT, KEPT_LENGTH = 400_000, 40
+KEPT, KEPT_LENGTH = 1_000_000, 40
+#: Texts encoded at once.
+ENCODED_ROWS = 200
 PLACES = ("start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_group")
 
 
@@ -41,21 +43,25 @@ def read_tokenizer(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(description: str) -> Callable[[str], list[int]]:
-    """A worker's function from text to ids, equal to the tokenizer's own, without special tokens.
+def encoder(description: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """A worker's function from texts to ids, equal to the tokenizer's own, without special tokens.
 
     The tokenizer must drop white space, so that a text's ids are those of the
     stretches between its spaces in turn. Most of these come again and again.
     """
-    tokenizer, known = Tokenizer.from_str(description), {"": []}
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Each core has a task of its own.
+    tokenizer, known = Tokenizer.from_str(description), {"": b""}
 
-    def encode(text: str) -> list[int]:
+    def encode(texts: list[str]) -> list[np.ndarray]:
         if len(known) > KEPT:
             known.clear()
-        parts = text.replace("\n", " ").split(" ")
-        new = [p for p in set(parts) if p not in known]
-        known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        ids = list(chain.from_iterable(map(known.__getitem__, parts)))
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set(chain.from_iterable(parts)) - known.keys())
+        for at in range(0, len(new), 10_000):
+            some = new[at : at + 10_000]
+            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            known.update(zip(some, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded), strict=True))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, p)), dtype="<u4") for p in parts]
         for part in new:
             if len(part) > KEPT_LENGTH:
                 del known[part]
@@ -84,13 +90,14 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, keep: tuple[str, ...
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = encoder(tokenizer), Packer(TaskContext.get().partitionId() << 40)
-        arrow_types = None
+        end, arrow_types = np.array([end_id], dtype="<u4"), None
         for batch in batches:
             fields = batch.columns[:-1]
             arrow_types = [c.type for c in fields]
-            for row, cell in enumerate(batch.columns[-1]):
-                ids = np.array([*(encode(cell.as_py()) if cell.is_valid else ()), end_id], dtype="<u4")
-                packer.add([c[row] for c in fields], ids)
+            for at in range(0, batch.num_rows, ENCODED_ROWS):
+                texts = batch.columns[-1].slice(at, ENCODED_ROWS).to_pylist()
+                for row, ids in enumerate(encode([t or "" for t in texts]), at):
+                    packer.add([c[row] for c in fields], np.append(ids, end))
             packer.fill()
             yield from rows(packer.take(), arrow_types)
         packer.finish()

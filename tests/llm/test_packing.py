@@ -32,7 +32,7 @@ def own(tokenizer):
 @settings(max_examples=500, deadline=None)
 @given(st.one_of(ODD, st.text(max_size=60), st.just("a<|endoftext|>b <|startoftext|> it's")))
 def test_ids_equal_the_tokenizers(tokenizer, own, text):
-    assert packing.encoder(tokenizer)(text) == own.encode(text, add_special_tokens=False).ids
+    assert packing.encoder(tokenizer)([text])[0].tolist() == own.encode(text, add_special_tokens=False).ids
 
 
 def checked(rows, documents):
