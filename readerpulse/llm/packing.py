@@ -31,6 +31,7 @@ SIZES = (2048, 1024, 512, 256)
 STEP_TOKENS = 16 * SIZES[0]
 #: Stretches between spaces whose ids a worker keeps, and the longest it keeps.
 KEPT, KEPT_LENGTH = 1_000_000, 40
+SIGNS = ".,;:!?#$%&*"
 #: Texts encoded at once.
 ENCODED_ROWS = 200
 PLACES = ("start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_group")
@@ -46,26 +47,39 @@ def read_tokenizer(path: str) -> str:
 def encoder(description: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A worker's function from texts to ids, equal to the tokenizer's own, without special tokens.
 
-    The tokenizer must drop white space, so that a text's ids are those of the
-    stretches between its spaces in turn. Most of these come again and again.
+    The tokenizer must drop white space and part words from the signs behind them,
+    so that a text's ids are those of the stretches between its spaces in turn. Most
+    of these come again and again.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Each core has a task of its own.
-    tokenizer, known = Tokenizer.from_str(description), {"": b""}
+    tokenizer, known = Tokenizer.from_str(description), {}
+    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         if len(known) > KEPT:
             known.clear()
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(parts)) - known.keys())
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update(zip(some, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded), strict=True))
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, p)), dtype="<u4") for p in parts]
-        for part in new:
+        parts, found, new = [], [], set()
+        for text in texts:
+            if lowers and "<|" not in text:  # Special tokens are told apart by case.
+                text = text.encode().lower().decode()
+            parts.append(text.replace("\n", " ").split(" "))
+            ids = list(map(known.get, parts[-1]))
+            try:
+                found.append(b"".join(ids))
+            except TypeError:
+                found.append(None)
+                new.update(p for p, i in zip(parts[-1], ids, strict=True) if i is None)
+        # A word is mostly known without the signs behind it.
+        signed = {p: (word, p[len(word) :]) for p in new if (word := p.rstrip(SIGNS)) != p and word[-1:].isascii() and word[-1:].isalnum()}
+        unknown = list((new - signed.keys()).union(*signed.values()) - known.keys())
+        encoded = tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+        known.update(zip(unknown, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded), strict=True))
+        known.update((p, known[word] + known[signs]) for p, (word, signs) in signed.items())
+        ids = [b"".join(map(known.__getitem__, p)) if f is None else f for p, f in zip(parts, found, strict=True)]
+        for part in (*unknown, *signed):
             if len(part) > KEPT_LENGTH:
                 del known[part]
-        return ids
+        return [np.frombuffer(i, dtype="<u4") for i in ids]
 
     return encode
 
