@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readerpulse.operators import bands, churn, reports, sections, usage
+from readerpulse.operators import bands, churn, reports, retention, sections, usage
 from readerpulse.plans.run import DEFAULT_AS_OF, EngagementRun, as_of_date
 
 
@@ -122,6 +122,16 @@ def idle_subscribers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **opti
     return reports.idle_subscribers(r.outcome, r.horizon, r.spec)
 
 
+def subscription_survival(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
+    return retention.subscription_survival(r.accounts, r.spec)
+
+
+def usage_before_cancel(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
+    return retention.usage_before_cancel(r.hits, r.accounts, r.spec)
+
+
 # ---- sections ----------------------------------------------------------------
 
 def classify_web_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
