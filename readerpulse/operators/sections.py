@@ -92,6 +92,11 @@ def section_daily_counts(reads: DataFrame, spec: RunSpec) -> DataFrame:
     )
 
 
+def aged(daily: DataFrame, spec: RunSpec) -> DataFrame:
+    """Daily counts with their age as the spec defines it."""
+    return daily.withColumn("roll_cont_weeks", _row_offset(spec))
+
+
 SECTION_IDS = ("userid", "period_current", "activity_date", "period_active", "roll_cont_weeks")
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.operators import reports
+from readerpulse.operators import reports, retention, sections
 from readerpulse.plans.run import DEFAULT_AS_OF, EngagementRun, as_of_date
 from readerpulse.sources.sinks import TableStore, export_csv
 from readerpulse.spec import ALL_MEMBER, WIDE_ORDER
@@ -89,6 +89,42 @@ def section_history_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, a
     return publish_history(run.store, rows, names.section_history, run.spec.as_of, append)
 
 
+def churn_by_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    return retention.churn_by_section(section_history_table(spark, root, as_of, **options))
+
+
+#: The definitions that the first version of these jobs had.
+ORIGINAL = {"all_dwell": False, "all_label": "Recent 1 week usage", "section_offset": "day", "drop_unanchored": True}
+
+
+def legacy_parallel_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Totals of the section history by the present and by the original definitions, side by side.
+
+    Both are computed from the same weekly usage, daily section counts and outcomes,
+    so the clickstream and the snapshots are read as often as for one run.
+    """
+    new = EngagementRun.open(spark, root, as_of)
+    old = EngagementRun.open(spark, root, as_of, **ORIGINAL)
+    old.activity = new.activity
+    old.daily_sections = sections.aged(new.daily_sections, old.spec)
+    label = F.when(F.col("Product_usage_duration") == new.spec.all_label, old.spec.all_label).otherwise(F.col("Product_usage_duration"))
+    old.outcome = new.outcome.withColumn("Product_usage_duration", label)
+    measures = {"rows": F.lit(1), "churners": F.col("outcome_churn")} | {c: F.col(c) for c in ("Dwell_time_value", *retention.published_section_columns())}
+
+    def totals(run: EngagementRun, name: str) -> DataFrame:
+        rows = reports.section_rollup(run.rollup, run.horizon_sections, run.spec.as_of)
+        summed = rows.groupBy("Product_usage_duration").agg(*[F.sum(c).cast("long").alias(m) for m, c in measures.items()])
+        return summed.unpivot("Product_usage_duration", list(measures), "measure", name)
+
+    every = spark.createDataFrame([(h.label, m) for h in new.spec.horizons for m in measures], "Product_usage_duration string, measure string")
+    keys = ["Product_usage_duration", "measure"]
+    joined = every.join(totals(new, "corrected"), keys, "left").join(totals(old, "original"), keys, "left").na.fill(0)
+    published = new.store.overwrite(joined, "legacy_parallel_run")
+    new.release()
+    old.release()
+    return published
+
+
 STEPS = ("usage", "bands", "outcome", "sections", "engagement_history", "engagement_current",
          "section_history", "section_current", "dashboard", "exports")
 
@@ -125,15 +161,15 @@ def engagement_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, export_t
         step("engagement_history")
         published = store.overwrite(current, names.engagement_current)
         step("engagement_current")
-        sections = own.overwrite(reports.section_rollup(current, sections_by_horizon, d), "sections")
-        publish_history(store, sections, names.section_history, d, append)
+        with_sections = own.overwrite(reports.section_rollup(current, sections_by_horizon, d), "sections")
+        publish_history(store, with_sections, names.section_history, d, append)
         step("section_history")
-        store.overwrite(sections, names.section_current)
+        store.overwrite(with_sections, names.section_current)
         step("section_current")
         store.overwrite(reports.dashboard_metrics(run.outcome, run.horizon, run.cuts, run.spec), names.dashboard)
         step("dashboard")
         export_csv(current, export_folder(store, export_template, d))
-        export_csv(sections, export_folder(store, section_export_template or store.path("exports/section_current_%s"), d))
+        export_csv(with_sections, export_folder(store, section_export_template or store.path("exports/section_current_%s"), d))
         step("exports")
         return published
     finally:

@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readerpulse.operators import bands, churn, reports, sections, usage
 from readerpulse.sources import readers
@@ -86,7 +87,10 @@ class EngagementRun:
     # ---- inputs --------------------------------------------------------
     @cached_property
     def hits(self) -> DataFrame:
-        return readers.read_hits(self.spark, self.root)
+        hits = readers.read_hits(self.spark, self.root)
+        if self.spec.loaded_before is None:
+            return hits
+        return hits.where(F.col("loaded_ts") < F.lit(f"{self.spec.loaded_before}T00:00:00Z").cast("timestamp"))
 
     @cached_property
     def accounts(self) -> DataFrame:

@@ -172,7 +172,8 @@ class RunSpec:
     all-products rows without dwell, `all_label` renames the 'All' outcome
     horizon, `section_offset='day'` ages section rows by day instead of by
     week, `drop_unanchored=True` zeroes Weekend and World counts on days
-    without a News read.
+    without a News read. `loaded_before` leaves out hits that arrived on that
+    day or later, which gives a run as it was on its day.
     """
 
     as_of: dt.date
@@ -190,6 +191,7 @@ class RunSpec:
     all_label: str = ALL_HORIZON_LABEL
     section_offset: str = "week"
     drop_unanchored: bool = False
+    loaded_before: dt.date | None = None
 
     @property
     def window(self) -> tuple[dt.date, dt.date]:
