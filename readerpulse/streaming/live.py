@@ -11,12 +11,11 @@ failure rewrites exactly the same output, so nothing is counted twice.
   exactly-once.
 * Live aggregates with exact distinct counts (users, sessions, readers) keep
   no unbounded per-key sets in streaming state. Each micro-batch writes
-  mergeable partials, counts per key and the distinct key tuples it saw, to a
-  folder named by its batch id (overwritten on replay); the current result is
-  a batch merge of all partials. Late hits simply add partials to old keys.
-* The late-hits monitor is a native event-time aggregation: hourly windows on
-  loaded_ts with a watermark, emitted in update mode and kept per window from
-  the latest batch.
+  mergeable partials, counts per key and the distinct key tuples it saw, to
+  tables by day, whose partials are merged every few batches; the current result
+  is a batch merge of all partials. Late hits simply add partials to old days.
+* The late-hits monitor aggregates by hour of loaded_ts in streaming state, which
+  is one row per hour.
 """
 
 from __future__ import annotations
@@ -83,33 +82,58 @@ def stream_hits_ingest(spark: SparkSession, landing: str, name: str = "stream_hi
 
 # ---- partial-aggregate streams ------------------------------------------------------
 
+#: How columns of partials combine. All other columns are keys.
+COMBINED = {
+    "events": F.sum, "views": F.sum, "hits": F.sum, "known_hits": F.sum, "dwell_secs": F.sum, "day_mask": F.bit_or,
+    "last_activity": F.max, "first_ts": F.min, "last_ts": F.max,
+}
+#: Writes to a day after which they are merged into one.
+MERGE_AFTER = 16
+
+
+def merged(partials: DataFrame) -> DataFrame:
+    """Partials with one row per key."""
+    measures = [c for c in partials.columns if c in COMBINED]
+    if not measures:
+        return partials.distinct()
+    keys = [c for c in partials.columns if c not in COMBINED]
+    return partials.groupBy(*keys).agg(*[COMBINED[c](c).alias(c) for c in measures]).select(*partials.columns)
+
+
 class PartialsSink:
-    """foreachBatch target writing named partial tables under `batch_id=<n>`."""
+    """foreachBatch target that adds each batch's partials to their tables, by day.
 
-    def __init__(self, path: str, partials: Callable[[DataFrame], dict[str, DataFrame]]):
-        self.path = path
-        self.partials = partials
+    A table notes the last batch that it holds, so a replayed one is not added again.
+    Days with many writes are merged, so results read a bounded number of files however
+    many batches there were.
+    """
+
+    def __init__(self, store: TableStore, name: str, day: str, partials: Callable[[DataFrame], dict[str, DataFrame]]):
+        self.store, self.name, self.day, self.partials = store, name, day, partials
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        for name, df in self.partials(batch).items():
-            df.write.mode("overwrite").parquet(f"{self.path}/{name}/batch_id={batch_id}")
+        for part, df in self.partials(batch).items():
+            table = f"{self.name}_{part}"
+            if self.store.exists(table) and self.store.version(table).note["batch"] >= batch_id:
+                continue
+            self.store.append(df.hint("rebalance", self.day), table, self.day, note={"batch": batch_id})
+            crowded = [p.split("=", 1)[1] for p, writes in self.store.version(table).parts.items() if len(writes) >= MERGE_AFTER]
+            if crowded:
+                self.store.replace_partitions(merged(self.store.read(table, crowded)).hint("rebalance", self.day), table, self.day, crowded)
         batch.unpersist()
 
 
-def run_partials(spark: SparkSession, landing: str, stream: DataFrame, name: str,
-                 partials: Callable[[DataFrame], dict[str, DataFrame]], store: TableStore | None = None) -> str:
+def run_partials(spark: SparkSession, landing: str, stream: DataFrame, name: str, day: str,
+                 partials: Callable[[DataFrame], dict[str, DataFrame]], store: TableStore | None = None) -> Callable[[str], DataFrame]:
+    """Take up all that has arrived; return a function that reads a table of partials."""
     store = store or TableStore(spark)
-    path = store.path(f"{name}_partials")
-    q = (stream.writeStream.foreachBatch(PartialsSink(path, partials))
-         .option("checkpointLocation", stream_checkpoint(spark, name, landing, path))
+    tables = f"{name}_partials"
+    q = (stream.writeStream.foreachBatch(PartialsSink(store, tables, day, partials))
+         .option("checkpointLocation", stream_checkpoint(spark, name, landing, f"{store.path(tables)}_{day}"))
          .trigger(availableNow=True).start())
     _run_available(q)
-    return path
-
-
-def read_partial(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{name}").drop("batch_id")
+    return lambda part: store.read(f"{tables}_{part}")
 
 
 def _known(stream: DataFrame) -> DataFrame:
@@ -130,13 +154,13 @@ def weekly_usage_partials(batch: DataFrame) -> dict[str, DataFrame]:
     return {"counts": counts, "sessions": sessions}
 
 
-def merge_weekly_usage(spark: SparkSession, path: str) -> DataFrame:
-    counts = read_partial(spark, path, "counts").groupBy("userid", "period_active").agg(
+def merge_weekly_usage(read: Callable[[str], DataFrame]) -> DataFrame:
+    counts = read("counts").groupBy("userid", "period_active").agg(
         F.sum("events").cast("long").alias("events"), F.sum("views").cast("long").alias("views"),
         F.bit_count(F.bit_or("day_mask")).cast("long").alias("active_days"),
         F.coalesce(F.sum("dwell_secs"), F.lit(0)).cast("long").alias("dwell_secs"),
         F.max("last_activity").alias("last_activity"))
-    sessions = (read_partial(spark, path, "sessions").distinct()
+    sessions = (read("sessions").distinct()
                 .groupBy("userid", "period_active").agg(F.count(F.lit(1)).cast("long").alias("sessions")))
     return counts.join(sessions, ["userid", "period_active"], "left").select(
         "userid", "period_active", "events", "views", "active_days",
@@ -145,8 +169,8 @@ def merge_weekly_usage(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_weekly_usage(spark: SparkSession, landing: str, name: str = "stream_weekly_usage",
                         files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, weekly_usage_partials)
-    return merge_weekly_usage(spark, path)
+    read = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, "period_active", weekly_usage_partials)
+    return merge_weekly_usage(read)
 
 
 def daily_users_partials(batch: DataFrame) -> dict[str, DataFrame]:
@@ -164,10 +188,10 @@ def _with_all(df: DataFrame, agg, keys=("activity_date", "Device")) -> DataFrame
                     *[c for c in g.columns if c not in (*keys, "gid")])
 
 
-def merge_daily_users(spark: SparkSession, path: str) -> DataFrame:
-    hits = _with_all(read_partial(spark, path, "hits"), F.sum("hits").cast("long").alias("hits"))
-    users = _with_all(read_partial(spark, path, "users"), F.count_distinct("customer_id").cast("long").alias("users"))
-    sessions = _with_all(read_partial(spark, path, "sessions"),
+def merge_daily_users(read: Callable[[str], DataFrame]) -> DataFrame:
+    hits = _with_all(read("hits"), F.sum("hits").cast("long").alias("hits"))
+    users = _with_all(read("users"), F.count_distinct("customer_id").cast("long").alias("users"))
+    sessions = _with_all(read("sessions"),
                          F.count_distinct("session_id").cast("long").alias("sessions"))
     keys = ["activity_date", "Device"]
     return (hits.join(users, keys, "left").join(sessions, keys, "left")
@@ -177,8 +201,8 @@ def merge_daily_users(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_daily_active_users(spark: SparkSession, landing: str, name: str = "stream_daily_users",
                               files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, daily_users_partials)
-    return merge_daily_users(spark, path)
+    read = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, "activity_date", daily_users_partials)
+    return merge_daily_users(read)
 
 
 def article_partials(batch: DataFrame) -> dict[str, DataFrame]:
@@ -190,40 +214,40 @@ def article_partials(batch: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def merge_articles(spark: SparkSession, path: str) -> DataFrame:
+def merge_articles(read: Callable[[str], DataFrame]) -> DataFrame:
     keys = ["activity_date", "content_id"]
-    counts = read_partial(spark, path, "counts").groupBy(*keys).agg(
+    counts = read("counts").groupBy(*keys).agg(
         F.sum("views").cast("long").alias("views"), F.sum("hits").cast("long").alias("hits"))
-    readers = read_partial(spark, path, "readers").groupBy(*keys).agg(
+    readers = read("readers").groupBy(*keys).agg(
         F.count_distinct("customer_id").cast("long").alias("readers"))
     return counts.join(readers, keys, "left").select(*keys, "readers", "views", "hits")
 
 
 def stream_article_reads(spark: SparkSession, landing: str, name: str = "stream_article_reads",
                          files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, article_partials)
-    return merge_articles(spark, path)
+    read = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, "activity_date", article_partials)
+    return merge_articles(read)
 
 
 def session_partials(batch: DataFrame) -> dict[str, DataFrame]:
     rows = batch.where(F.col("customer_id").isNotNull() & F.col("session_id").isNotNull())
-    keys = ["customer_id", "session_id"]
+    keys = ["customer_id", "session_id", "activity_date"]
     return {
         "counts": rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("hits"), F.min("hit_ts").alias("first_ts"), F.max("hit_ts").alias("last_ts"),
             F.count(F.when(known_product("product", LOWER_KNOWN), 1)).alias("known_hits")),
-        "days": rows.select(*keys, "activity_date").distinct(),
+        "days": rows.select(*keys).distinct(),
         "products": rows.where(F.col("product").isNotNull()).select(*keys, "product").distinct(),
     }
 
 
-def merge_sessions(spark: SparkSession, path: str) -> DataFrame:
+def merge_sessions(read: Callable[[str], DataFrame]) -> DataFrame:
     keys = ["customer_id", "session_id"]
-    counts = read_partial(spark, path, "counts").groupBy(*keys).agg(
+    counts = read("counts").groupBy(*keys).agg(
         F.sum("hits").cast("long").alias("hits"), F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"), F.sum("known_hits").cast("long").alias("known_hits"))
-    days = read_partial(spark, path, "days").groupBy(*keys).agg(F.count_distinct("activity_date").cast("long").alias("days"))
-    products = read_partial(spark, path, "products").groupBy(*keys).agg(
+    days = read("days").groupBy(*keys).agg(F.count_distinct("activity_date").cast("long").alias("days"))
+    products = read("products").groupBy(*keys).agg(
         F.count_distinct("product").cast("long").alias("products"))
     span = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000)).cast("long")
     return (counts.join(days, keys, "left").join(products, keys, "left")
@@ -234,8 +258,8 @@ def merge_sessions(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_session_summary(spark: SparkSession, landing: str, name: str = "stream_sessions",
                            files_per_trigger: int = 1) -> DataFrame:
-    path = run_partials(spark, landing, hits_stream(spark, landing, files_per_trigger), name, session_partials)
-    return merge_sessions(spark, path)
+    read = run_partials(spark, landing, hits_stream(spark, landing, files_per_trigger), name, "activity_date", session_partials)
+    return merge_sessions(read)
 
 
 # ---- event-time monitor ----------------------------------------------------------
@@ -254,20 +278,17 @@ def late_hours(stream: DataFrame) -> DataFrame:
 
 def stream_late_hits_monitor(spark: SparkSession, landing: str, name: str = "stream_late_hits",
                              files_per_trigger: int = 1, store: TableStore | None = None) -> DataFrame:
+    """Late hits per arrival hour. While files are being read, counts are kept apart; the
+    hours are published when all that arrived has been read."""
     store = store or TableStore(spark)
-    path = store.path(f"{name}_updates")
+    counting, published = f"{name}_counting", f"{name}_hours"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("w.start").alias("load_hour"), "late_hits", "oldest_activity",
-                      F.size("days").cast("long").alias("partitions"))
-         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+        store.overwrite(batch.select(F.col("w.start").alias("load_hour"), F.col("late_hits").cast("long").alias("late_hits"), "oldest_activity",
+                                     F.size("days").cast("long").alias("partitions")), counting)
 
-    q = (late_hours(hits_stream(spark, landing, files_per_trigger)).writeStream.outputMode("update")
-         .foreachBatch(write).option("checkpointLocation", stream_checkpoint(spark, name, landing, path))
+    q = (late_hours(hits_stream(spark, landing, files_per_trigger)).writeStream.outputMode("complete")
+         .foreachBatch(write).option("checkpointLocation", stream_checkpoint(spark, name, landing, store.path(published)))
          .trigger(availableNow=True).start())
     _run_available(q)
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy("load_hour").agg(
-        F.max_by(F.struct("late_hits", "oldest_activity", "partitions"), F.col("batch_id")).alias("r"))
-    return latest.select("load_hour", F.col("r.late_hits").cast("long").alias("late_hits"),
-                         F.col("r.oldest_activity").alias("oldest_activity"), F.col("r.partitions").alias("partitions"))
+    return store.overwrite(store.read(counting), published)
