@@ -81,7 +81,7 @@ class IncrementalHitsLoader:
         if after is not None:
             window = window & (F.col("loaded_ts") > F.lit(after))
         accepted, _ = split_hits(hits.where(window))
-        self.store.append(accepted, self.clean, partition_by="activity_date", note={"load_id": load_id, "cutoff": cutoff.isoformat()})
+        self.store.add(accepted, self.clean, partition_by="activity_date", note={"load_id": load_id, "cutoff": cutoff.isoformat()})
 
     def loads(self) -> DataFrame:
         """Every load with its cutoff and each day partition it changed (null if none)."""

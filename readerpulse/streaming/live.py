@@ -117,8 +117,8 @@ class PartialsSink:
             table = f"{self.name}_{part}"
             if self.store.exists(table) and self.store.version(table).note["batch"] >= batch_id:
                 continue
-            self.store.append(df.hint("rebalance", self.day), table, self.day, note={"batch": batch_id})
-            crowded = [p.split("=", 1)[1] for p, writes in self.store.version(table).parts.items() if len(writes) >= MERGE_AFTER]
+            now = self.store.add(df.hint("rebalance", self.day), table, self.day, note={"batch": batch_id})
+            crowded = [p.split("=", 1)[1] for p, writes in now.parts.items() if len(writes) >= MERGE_AFTER]
             if crowded:
                 self.store.replace_partitions(merged(self.store.read(table, crowded)).hint("rebalance", self.day), table, self.day, crowded)
         batch.unpersist()
