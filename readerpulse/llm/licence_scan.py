@@ -145,7 +145,7 @@ SPELLINGS = (
     (r"\bnon commercial\b", "noncommercial"),
     (r"\bsub license", "sublicense"),
     (r"\bcopyright (?:owner|holder)s?\b", "copyright holder"),
-    (r"\bneither name of .{1,99}? nor names of (?:its )?contributors\b", "neither name of copyright holder nor names of its contributors"),
+    (r"\bneither name of (?:(?!neither name of ).)+? nor names of (?:its )?contributors\b", "neither name of copyright holder nor names of its contributors"),
     (r"\bhttps\b", "http"),
 )
 
