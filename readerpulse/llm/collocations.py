@@ -35,6 +35,8 @@ CHUNK_WORDS, NUMBER_BITS = 1 << 20, 21
 #: Windows handled at once, and the parts that each group's best phrases are first looked for in.
 CHUNK_WINDOWS, PARTS = 200_000, 64
 UNKNOWN = "und"
+#: Groups whose totals every task may hold.
+FEW_GROUPS = 100_000
 
 
 def phrase_counts(documents: DataFrame, least: int, group: str = "lang", text: str = "text") -> DataFrame:
@@ -161,6 +163,8 @@ def collocations(counts: DataFrame, top: int, absorbed_percent: int = 100) -> Da
     by_first = phrases.select("grp", F.col("phrase").alias("left"), F.col("f").alias("l"))
     by_last = phrases.select("grp", F.col("phrase").alias("right"), F.col("f").alias("r"))
     total = counts.where(F.col("phrase").isNull()).select("grp", F.col("f").alias("n"))
+    if total.count() <= FEW_GROUPS:  # Then no task has to take all phrases of a group.
+        total = F.broadcast(total)
     counted = cuts.join(by_first.hint("merge"), ["grp", "left"]).join(by_last.hint("merge"), ["grp", "right"]).join(total, "grp")
     # The product may pass 64 bits; decimals hold 38 digits.
     a, n, left, right = (F.col(c).cast("decimal(18,0)") for c in ("a", "n", "l", "r"))
