@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readerpulse.operators import bands, churn, reports, retention, sections, usage
+from readerpulse.operators import attribution, bands, churn, reports, retention, sections, usage
 from readerpulse.plans.run import DEFAULT_AS_OF, EngagementRun, as_of_date
 
 
@@ -132,6 +132,15 @@ def usage_before_cancel(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **o
     return retention.usage_before_cancel(r.hits, r.accounts, r.spec)
 
 
+def usage_by_pack(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
+    r = _run(spark, root, as_of, **options)
+    return attribution.usage_by_pack(r.window_hits, r.accounts)
+
+
+def shared_logins(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.shared_logins(_run(spark, root, DEFAULT_AS_OF).hits)
+
+
 # ---- sections ----------------------------------------------------------------
 
 def classify_web_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:

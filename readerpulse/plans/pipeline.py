@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.operators import reports, retention, sections
+from readerpulse.operators import attribution, reports, retention, sections
 from readerpulse.plans.run import DEFAULT_AS_OF, EngagementRun, as_of_date
 from readerpulse.sources.sinks import TableStore, export_csv
-from readerpulse.spec import ALL_MEMBER, WIDE_ORDER
+from readerpulse.spec import ALL_MEMBER, HORIZONS, WIDE_ORDER
 
 
 @dataclass(frozen=True)
@@ -93,6 +93,33 @@ def churn_by_section(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **opti
     return retention.churn_by_section(section_history_table(spark, root, as_of, **options))
 
 
+class Unreconciled(RuntimeError):
+    """The published history holds other totals than the clickstream."""
+
+
+def usage_reconciliation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, names: TableNames = NAMES, **options) -> DataFrame:
+    """Publish a run's engagement history and account for every hit: published, or why not.
+
+    Raises `Unreconciled` if the events in the stored history are not as many as
+    the hits that should have reached it.
+    """
+    run = EngagementRun.open(spark, root, as_of, **options)
+    publish_history(run.store, run.rollup, names.engagement_history, run.spec.as_of)
+    report = run.publish("usage_reconciliation", attribution.usage_reconciliation(run.hits, run.accounts, run.outcome, run.spec))
+    check_history(report, current_slice(run.store, names.engagement_history, run.spec.as_of))
+    return report
+
+
+def check_history(report: DataFrame, history: DataFrame) -> None:
+    """Compare the published hits of a reconciliation with the events in the history."""
+    longest = max(HORIZONS, key=lambda h: h.weeks).label
+    whole = history.where((F.col("Product") == ALL_MEMBER) & (F.col("Product_usage_duration") == longest))
+    expected = report.where(F.col("outcome") == attribution.PUBLISHED).agg(F.sum("hits")).first()[0] or 0
+    stored = whole.agg(F.sum("Events_value")).first()[0] or 0
+    if stored != expected:
+        raise Unreconciled(f"{expected} hits should be published, but the history holds {stored}")
+
+
 #: The definitions that the first version of these jobs had.
 ORIGINAL = {"all_dwell": False, "all_label": "Recent 1 week usage", "section_offset": "day", "drop_unanchored": True}
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import leading_date
 from readerpulse.sources.readers import between_dates
-from readerpulse.sources.sinks import TableStore
+from readerpulse.sources.sinks import TARGET_BYTES, TableStore
 
 
 def hits_rejection_reason() -> F.Column:
@@ -103,6 +103,16 @@ class IncrementalHitsLoader:
         return self.store.read(self.clean).select(*columns)
 
 
+def compact_days(store: TableStore, clean: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files that repeated loads leave in the days of a clean table; report rows and files per day."""
+    before = store.file_sizes(clean)
+    store.compact(clean, target_bytes)
+    after = store.file_sizes(clean)
+    files = [(dt.date.fromisoformat(day.split("=")[1]), before.get(day, (0, 0))[0], n) for day, (n, _) in after.items()]
+    counted = store.read(clean).groupBy("activity_date").agg(F.count("*").alias("rows"))
+    return counted.join(store.spark.createDataFrame(files, "activity_date date, files_before long, files_after long"), "activity_date")
+
+
 def daily_cutoffs(spark: SparkSession, hits: DataFrame, days: int = 7) -> list[dt.datetime]:
     """Cutoffs every `days` days from the first arrival on; the last is the newest arrival, so that later ones stay ahead of it."""
     lo, hi = hits.agg(F.min("loaded_ts"), F.max("loaded_ts")).first()
