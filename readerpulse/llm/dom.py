@@ -6,13 +6,17 @@ Inline elements (links, emphasis and the like) count as text of the block around
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Parts of formulas, which stand within a sentence, and their source text, which isn't shown.
+FORMULA = frozenset("math merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+FORMULA_SOURCE = frozenset(("annotation", "annotation-xml"))
+INLINE = FORMULA | FORMULA_SOURCE | frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown as such.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object select textarea button".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe object select textarea button".split())
 #: Elements that may stand in the head. Any other ends it, as pages may leave its end out.
 HEAD = frozenset("title base link meta style script noscript template".split())
 #: Elements that end an open element of the same group, which pages often leave unclosed.
@@ -48,11 +52,15 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Page()
         self.open = [0]
+        #: How many elements are open by tag, so that only those that are there are searched for.
+        self.counts: Counter[str] = Counter()
         self.links = 0
+        self.unseen = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.links += tag == "a"
+            self.unseen += tag in FORMULA_SOURCE
             if tag == "br":
                 self.handle_data(" ")
             return
@@ -62,6 +70,7 @@ class _Reader(HTMLParser):
             blocks[0].attributes |= {name for name, _ in attrs}
             return
         # A paragraph ends where the next block starts.
+        self.unseen = 0
         self._close({"p"} | ENDS_ITSELF.get(tag, set()) | (set() if tag in HEAD else {"head"}))
         self.links = 0
         given = dict(attrs)
@@ -70,26 +79,36 @@ class _Reader(HTMLParser):
         blocks.append(Block(parent, tag, frozenset(words), frozenset(given), blocks[parent].hidden or tag in HIDDEN))
         if tag not in EMPTY:
             self.open.append(len(blocks) - 1)
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def _close(self, tags: set[str]) -> None:
+        if not any(self.counts[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.page.blocks[self.open[depth]].tag
             if tag in tags:
-                del self.open[depth:]
+                self._leave(depth)
                 return
             if tag in SCOPES:
                 return
 
+    def _leave(self, depth: int) -> None:
+        self.counts.subtract(self.page.blocks[i].tag for i in self.open[depth:])
+        del self.open[depth:]
+
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(self.links - (tag == "a"), 0)
+            self.unseen = max(self.unseen - (tag in FORMULA_SOURCE), 0)
+            return
+        if not self.counts[tag]:
             return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.page.blocks[self.open[depth]].tag == tag:
-                del self.open[depth:]
+                self._leave(depth)
                 self.links = 0
                 return
 
@@ -97,7 +116,7 @@ class _Reader(HTMLParser):
         if self.page.blocks[self.open[-1]].tag == "head" and data.strip():
             self._close({"head"})
         block = self.page.blocks[self.open[-1]]
-        if not block.hidden:
+        if not block.hidden and not self.unseen:
             self.page.text.append((self.open[-1], data))
             length = len("".join(data.split()))
             block.text_length += length

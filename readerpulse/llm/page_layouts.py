@@ -19,8 +19,9 @@ CONTAINERS = (
     "<article {m}>{t}</article>", "<main {m}>{t}</main>", "<main><article {m}>{t}</article></main>", "<div class='content' {m}>{t}</div>",
     "<div id='main'><div class='post entry' {m}>{t}</div></div>", "<div class='article body' {m}>{t}</div>", "<section class='story' {m}>{t}</section>",
     "<article {m}><div class='text'>{t}</div></article>", "<div {m}>{t}</div>",
+    "<div id='content'><div id='bodyContent' {m}>{t}</div></div>", "<div class='page'><div class='text' {m}>{t}</div></div>",
 )
-#: Parts of a page beside the main text; s stands for a few words, t for sentences, l for a list of links.
+#: Parts of a page beside the main text; s stands for a few words, t for sentences (in main text some words are links), l for a list of links.
 BEFORE = (
     "<nav>{l}</nav>", "<nav class='menu'>{l}</nav>", "<header><h1>{s}</h1><p>{s}</p>{l}</header>", "<div class='header top'><h2>{s}</h2>{l}</div>",
     "<div class='ad'>{t}</div>", "<div class='advert banner'>{s}</div>", "<div class='breadcrumb'>{l}</div>", "<div class='cookie notice'><p>{t}</p></div>",
@@ -31,10 +32,13 @@ AFTER = (
     "<div class='sidebar widget'><h3>{s}</h3>{l}</div>", "<form class='newsletter subscribe'><p>{t}</p></form>", "<div class='related'><h2>{s}</h2>{l}</div>",
     "<section class='comments' id='comments'><h2>{s}</h2><div class='comment'><p>{t}</p></div><div class='comment'><p>{t}</p><p>{t}</p></div></section>",
     "<div id='comments'><ul><li><p>{t}</p></li><li><p>{t}</p></li></ul></div>", "<div class='ads sponsored promo'>{t}</div>", "<div class='share social'>{l}</div>",
+    "<div id='disqus_thread'><p>{t}</p><p>{t}</p></div>", "<div id='respond' class='replies'><div class='reply'><p>{t}</p></div></div>", "<ol class='commentlist'><li class='comment'><p>{t}</p></li></ol>",
+    "<div class='discussion responses'><div><p>{t}</p></div><div><p>{t}</p></div></div>",
     "<div class='disclaimer notice'>{t}</div>",
 )
 #: Parts that also stand inside the main text's element.
-WITHIN = ("<div class='ad' {o}>{t}</div>", "<aside {o}><p>{t}</p></aside>", "<div class='share' {o}>{l}</div>", "<form {o}><p>{t}</p></form>", "<div class='comments' {o}><p>{t}</p></div>", "<div class='related' {o}>{l}</div>")
+WITHIN = ("<div class='ad' {o}>{t}</div>", "<aside {o}><p>{t}</p></aside>", "<div class='share' {o}>{l}</div>", "<form {o}><p>{t}</p></form>", "<div class='comments' {o}><p>{t}</p></div>", "<div class='related' {o}>{l}</div>",
+    "<footer {o}>{s}</footer>", "<footer class='meta' {o}><p>{s} <a href='#'>{s}</a></p></footer>", "<div id='disqus_thread' {o}><p>{t}</p><p>{t}</p></div>")
 TEXT = ("<p>{t}</p>",) * 12 + ("<p>{s}</p>", "<p>{s}</p>", "<h2>{s}</h2>", "<ul><li>{s}</li><li>{t}</li></ul>", "<blockquote><p>{t}</p></blockquote>", "<table><tr><td>{s}</td><td>{s}</td></tr></table>", "<pre>{t}</pre>", "<figure><figcaption>{s}</figcaption></figure>", "<div>{t}</div>")
 
 
@@ -45,13 +49,24 @@ def layout(number: int) -> str:
     def words(least: int, most: int) -> str:
         return " ".join("x" * pick.randint(2, 9) for _ in range(pick.randint(least, most)))
 
+    def linked(text: str) -> str:
+        """Sentences with up to three links in them."""
+        found = text.split()
+        for _ in range(pick.randint(0, 3)):
+            at = pick.randrange(len(found))
+            if "<" not in found[at]:
+                found[at] = f"<a href='#'>{found[at]}</a>"
+        return " ".join(found)
+
     def fill(part: str) -> str:
         links = "<ul>" + "".join(f"<li><a href='#'>{words(1, 3)}</a></li>" for _ in range(pick.randint(2, 8))) + "</ul>"
         while "{s}" in part or "{t}" in part:
-            part = part.replace("{s}", words(1, 8), 1).replace("{t}", words(6, 90), 1)
+            part = part.replace("{s}", words(1, 8), 1).replace("{t}", linked(words(6, 90)) if links_inside else words(6, 90), 1)
         return part.replace("{l}", links).replace("{o}", OTHER)
 
+    links_inside = pick.random() < 0.5
     inner = [f"<h1>{words(2, 9)}</h1>"] * pick.randint(0, 1) + [fill(pick.choice(TEXT)) for _ in range(pick.randint(1, 12))]
+    links_inside = False
     inner += [fill(pick.choice(WITHIN))] * (pick.random() < 0.3)
     main = pick.choice(CONTAINERS).format(m=MAIN, t="".join(inner))
     before = [fill(part) for part in pick.sample(BEFORE, pick.randint(1, 4))]

@@ -4,7 +4,8 @@ Known shapes are patterns (`SHAPES`). Beside them, any long run of token
 characters is a candidate: a window slides over it, the count of each character
 is kept up to date as one enters and one leaves, and the run is reported where
 the Shannon entropy of a window reaches the limit of its character class.
-Windows that touch an allow-listed string, such as a plain alphabet, do not count.
+Windows that touch an allow-listed string, such as a plain alphabet, or an ordinary
+word or number between separators do not count.
 
 All steps are column expressions on single rows: nothing is shuffled.
 """
@@ -17,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readerpulse.llm.arrays import bind, in_blocks, running
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -56,6 +59,8 @@ RANDOM = Shape(
 )
 #: These, in either case, are no part of a secret. What stands beside them may be one.
 ALLOWED = ("0123456789", "abcdefghij", "example", "placeholder", "xxxxxxxx")
+#: Words, names and numbers between separators, as in paths and model names: `python3`, `MyParser`, `2024`, `72B`.
+ORDINARY = r"(?<![A-Za-z0-9+])(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)++[0-9]{0,4}|[A-Za-z][0-9]{0,4}|[0-9]{1,8}|[0-9]{1,4}[A-Za-z]{1,3})(?![A-Za-z0-9+])"
 KINDS = tuple(s.kind for s in (*SHAPES, RANDOM))
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
 MASK = "[secret]"
@@ -65,23 +70,20 @@ def spans_of(text: Column, shape: Shape) -> Column:
     """The non-overlapping matches of a shape, as structs of `SPANS`: code points, end exclusive.
 
     Splitting by the same pattern gives the text between matches, so a match
-    starts at the summed length of all pieces before it.
+    ends at the summed length of all pieces up to it.
     """
     pattern = F.lit(shape.pattern)
     found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, shape.pattern, -1)
-    pieces = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda match, gap: F.struct(match.alias("found"), F.length(gap).alias("gap")))
-    none = F.array().cast(SPANS)
+    pieces = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda match, gap: F.struct(match.alias("found"), (F.length(gap) + F.length(match)).alias("length")))
 
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.length(piece["found"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(shape.kind)).alias("rank"), end.alias("end"), F.lit(shape.kind).alias("kind"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def spans(known: Column) -> Column:
+        return F.zip_with(known, running(F.transform(known, lambda p: p["length"]), lambda a, b: a + b), lambda p, end: F.struct(
+            (end - F.length(p["found"])).alias("start"), F.lit(KINDS.index(shape.kind)).alias("rank"), end.alias("end"), F.lit(shape.kind).alias("kind"), p["found"].alias("found")))
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    matches = bind(pieces, spans)
     if shape.group:
-        spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["found"], shape.pattern, shape.group)) >= shape.least)
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
+        matches = F.filter(matches, lambda s: F.length(F.regexp_extract(s["found"], shape.pattern, shape.group)) >= shape.least)
+    return F.when(F.regexp_like(text, pattern), matches).otherwise(F.array().cast(SPANS))
 
 
 def highest_entropy(candidate: Column, characters: str) -> Column:
@@ -121,14 +123,14 @@ def looks_random(candidate: Column) -> Column:
         return F.regexp_like(part, F.lit(RANDOM.pattern)) & reached
 
     # What stands between allow-listed strings is judged like a candidate of its own.
-    return F.exists(F.split(candidate, "(?i)" + "|".join(ALLOWED), -1), verdict)
+    return F.exists(F.split(candidate, f"(?i:{'|'.join(ALLOWED)})|{ORDINARY}", -1), verdict)
 
 
 def scan(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add `secrets`: all spans found in the text, by start and then in the order of `KINDS`.
 
-    A null text has none. Spans of different kinds may overlap. A column named
-    `secrets` is replaced.
+    A null text has none, and repeated rows have the same. Spans of different kinds
+    may overlap. A column named `secrets` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     known = [spans_of(whole, shape) for shape in SHAPES]
@@ -138,12 +140,18 @@ def scan(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def masked(text: Column, secrets: Column) -> Column:
     """The text with each stretch of secrets replaced by `MASK`."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(before, F.lit(MASK))))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def cut(reach: Column) -> Column:
+        """`reach` holds how far each span and those before it go. A span that begins within that belongs to the same stretch."""
+        before = F.concat(F.array(F.lit(0)), reach)
+        gaps = F.zip_with(secrets, F.slice(before, 1, F.size(secrets)), lambda s, at: F.struct(at.alias("from"), s["start"].alias("to")))
+        parts = F.transform(in_blocks(F.filter(gaps, lambda g: g["from"] <= g["to"])), masked_block)
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(reach, -1) + 1, F.length(text)))
+
+    def masked_block(gaps: Column) -> Column:
+        # Finding a place in a long text takes time, so a block's part of it is cut out first.
+        first = gaps[0]["from"]
+        return bind(F.substring(text, first + 1, F.element_at(gaps, -1)["to"] - first), lambda part: F.array_join(
+            F.transform(gaps, lambda g: F.concat(F.substring(part, g["from"] - first + 1, g["to"] - g["from"]), F.lit(MASK))), ""))
 
-    rest = F.aggregate(secrets, start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, rest).otherwise(text)
+    return F.when(F.size(secrets) > 0, bind(running(F.transform(secrets, lambda s: s["end"]), F.greatest), cut)).otherwise(text)
