@@ -47,6 +47,8 @@ NOTICES = (
     "This project is licensed under {}",
     "SPDX-License-Identifier: {}",
 )
+#: What may follow the SPDX identifier of a GNU licence.
+GNU_RANGES = ("-only", "-or-later")
 _BSD_TERMS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -197,6 +199,7 @@ def long_texts() -> list[tuple[str, str]]:
 def known_licences(spark: SparkSession, texts: dict[str, str] = TEXTS) -> DataFrame:
     """Columns `licence`, `digest` and `anchor`, one row per known wording: notices, and whole texts with and without a heading."""
     notices = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
+    notices += [(spdx, f"SPDX-License-Identifier: {spdx}{end}") for spdx in NAMES for end in ("", *(GNU_RANGES if "GPL" in spdx else ()))]
     headings = [(spdx, f"{heading}\n{text}") for spdx, text in texts.items() for heading in ("", *NAMES.get(spdx, ()), f"{spdx} License ({spdx})")]
     # The conditions of short licences are numbered or have bullets.
     headings += [(spdx, re.sub(r"(?m)^\d\. ", "", wording)) for spdx, wording in headings]
