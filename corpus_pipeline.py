@@ -8,6 +8,8 @@ result to shared storage, so that a failure costs one step at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +21,32 @@ from readerpulse.llm.jobs import EVENNESS, MAX_PASSES, POLICY, rank_file
 from readerpulse.llm.session import prepare
 
 
+#: The columns that stages read and change. All others pass through as they are.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def leaves_other_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Pack all other columns into one while the stage runs, so that none is taken for a column of its own."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+        others = [c for c in documents.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, documents, folder)
+        packed = documents.select(*COLUMNS, F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others"))
+        return stage(spark, packed, folder).select(*[F.col("_others")[c].alias(c) if c in others else c for c in documents.columns])
+
+    return apply
+
+
+@leaves_other_columns
 def keep_good_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a rule of the quality policy; those without text do."""
     prepare(spark)
     return quality_ledger.ledger(documents).where(quality_ledger.passes(POLICY)).select(*documents.columns)
 
 
+@leaves_other_columns
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once. Documents without an id stay."""
     prepare(spark)
@@ -37,12 +59,14 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     return kept.where("_rows = 1 or doc_id is null").unionByName(repeated).select(*documents.columns)
 
 
+@leaves_other_columns
 def mask_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts. All documents stay."""
     masked = secret_scan.scan(documents).withColumn("text", secret_scan.masked(F.col("text"), F.col("secrets")))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
+@leaves_other_columns
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Even out the sources: every document stays, and those of small sources may appear again."""
     prepare(spark)
