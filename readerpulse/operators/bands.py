@@ -106,7 +106,7 @@ def band(value, low, high) -> F.Column:
 def metric_bands(long: DataFrame, cuts: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Attach each row's cohort cut points and band."""
     cut_cols = cuts.select(*COHORT, "metric_value_low_pct", "metric_value_high_pct")
-    joined = long.join(broadcast_if_small(cut_cols, "cohort cut points"), list(COHORT), "inner")
+    joined = long.join(broadcast_if_small(cut_cols), list(COHORT), "inner")
     return joined.select(
         *LONG_IDS, *more, "metric_name", "metric_value", "metric_value_low_pct", "metric_value_high_pct",
         band(F.col("metric_value"), F.col("metric_value_low_pct"), F.col("metric_value_high_pct"))
@@ -152,7 +152,7 @@ def wide_bands(horizon: DataFrame, cuts: DataFrame, spec: RunSpec) -> DataFrame:
     names = [m.name for m in spec.metrics]
     cut_wide = (cuts.groupBy(*keys).pivot("metric_name", names)
                 .agg(F.max("metric_value_low_pct").alias("lo"), F.max("metric_value_high_pct").alias("hi")))
-    joined = horizon.join(broadcast_if_small(cut_wide, "cohort cut points"), keys, "left")
+    joined = horizon.join(broadcast_if_small(cut_wide), keys, "left")
     by_prefix = {m.prefix: m for m in spec.metrics}
     out = [F.col(c) for c in ("userid", "period_current", "Product_usage_duration", "Device")]
     out += [F.col("Device_Type").alias("Device_type"), F.col("Product"), F.col("recency")]

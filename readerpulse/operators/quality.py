@@ -21,26 +21,31 @@ def exact_dedupe(df: DataFrame) -> DataFrame:
 
 
 def hits_quality_report(hits: DataFrame, spec: RunSpec) -> DataFrame:
-    """Daily counts. Only the search for repeated rows shuffles hits, as a day and a 128-bit digest."""
-    def rows_where(cond):
-        return F.count(F.when(cond, 1))
-
-    late = F.col("loaded_ts") > F.col("hit_ts") + F.expr("INTERVAL 24 HOURS")
-    counts = hits.groupBy("activity_date").agg(
-        F.count(F.lit(1)).alias("hits"),
-        rows_where(F.col("customer_id").isNull()).alias("null_customer"),
-        rows_where(F.col("product").isNull()).alias("null_product"),
-        rows_where(F.col("product").isNotNull() & ~known_product("product", spec.lower_products)).alias("unknown_product"),
-        rows_where(F.col("event_type").isNull()).alias("null_event_type"),
-        rows_where(F.col("is_comment").isNull()).alias("null_flags"),
-        rows_where(F.col("time_spent_secs").isNull() | (F.col("time_spent_secs") <= 0)).alias("bad_dwell"),
-        rows_where(late).alias("late"),
+    """Daily counts from one scan. Equal rows are first counted as one, known by its day, faults and a 128-bit digest."""
+    faults = {
+        "null_customer": F.col("customer_id").isNull(),
+        "null_product": F.col("product").isNull(),
+        "unknown_product": F.col("product").isNotNull() & ~known_product("product", spec.lower_products),
+        "null_event_type": F.col("event_type").isNull(),
+        "null_flags": F.col("is_comment").isNull(),
+        "bad_dwell": F.col("time_spent_secs").isNull() | (F.col("time_spent_secs") <= 0),
+        "late": F.col("loaded_ts") > F.col("hit_ts") + F.expr("INTERVAL 24 HOURS"),
+    }
+    # The hash skips nulls, so where they stand is hashed too.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in hits.columns])
+    digest = [F.xxhash64(F.lit(seed), nulls, *hits.columns).alias(f"digest{seed}") for seed in (1, 2)]
+    flags = [F.coalesce(fault, F.lit(False)).alias(name) for name, fault in faults.items()]
+    rows = hits.select("activity_date", *digest, *flags)
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    def total(value):
+        return F.sum(value).cast("long")
+
+    return copies.groupBy("activity_date").agg(
+        total("n").alias("hits"),
+        *[total(F.when(F.col(name), F.col("n")).otherwise(0)).alias(name) for name in faults],
+        total(F.col("n") - 1).alias("repeated"),
     )
-    # md5 over the row as JSON, where a null differs from an empty string.
-    row = F.md5(F.to_json(F.struct(*hits.columns), {"ignoreNullFields": "false"}))
-    copies = hits.groupBy("activity_date", F.unhex(row).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
-    repeated = copies.groupBy(F.col("activity_date").alias("day")).agg(F.sum(F.col("n") - 1).cast("long").alias("repeated"))
-    return counts.join(repeated, F.col("activity_date").eqNullSafe(F.col("day"))).drop("day")
 
 
 def accounts_quality_report(accounts: DataFrame) -> DataFrame:

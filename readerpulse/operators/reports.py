@@ -89,30 +89,38 @@ def idle_subscribers(outcome: DataFrame, horizon: DataFrame, spec: RunSpec) -> D
         "userid", "period_current", "Product_usage_duration", "mpc_current", "mpc_type_current", "outcome_churn")
 
 
-def _summary(dash: DataFrame, keys: list[str], spec: RunSpec) -> DataFrame:
-    """Mean per metric, distinct users on Active Days rows, distinct idle users."""
-    names = [m.name for m in spec.metrics]
-    group = ["Product_usage_duration", *keys, "metric_name", "metric_value_bin"]
-    means = dash.where(F.col("metric_name").isin(names)).groupBy(*group).agg(
-        F.avg("metric_value").alias("value"))
-    users = (dash.where(F.col("metric_name") == spec.metrics[0].name)
-             .groupBy("Product_usage_duration", *keys, "metric_value_bin")
-             .agg(F.count_distinct("userid").cast("double").alias("value"))
-             .withColumn("metric_name", F.lit("Users")))
-    idle = (dash.where(F.col("metric_name") == NO_USAGE)
-            .groupBy("Product_usage_duration", *keys, "metric_name", "metric_value_bin")
-            .agg(F.count_distinct("userid").cast("double").alias("value")))
-    out = means.unionByName(users).unionByName(idle)
-    return (out.select(lit_date(spec.as_of).alias("period_current"), *group, "value")
-            .orderBy("period_current", *group))
+def _summary(groups: DataFrame, keys: list[str], spec: RunSpec) -> DataFrame:
+    """Rows of a view from one row per group with its `mean` and `users`: the mean of each
+    metric, the users behind the Active Days rows, and the idle users."""
+    name = F.col("metric_name")
+
+    def entry(label, value):
+        return F.struct(label.alias("metric_name"), value.alias("value"))
+
+    mean, users = entry(name, F.col("mean")), F.col("users").cast("double")
+    entries = (F.when(name == NO_USAGE, F.array(entry(name, users)))
+               .when(name == spec.metrics[0].name, F.array(mean, entry(F.lit("Users"), users)))
+               .when(name.isin([m.name for m in spec.metrics]), F.array(mean)))
+    shown = groups.select("Product_usage_duration", *keys, "metric_value_bin", F.inline(entries))
+    return shown.select(lit_date(spec.as_of).alias("period_current"), "Product_usage_duration", *keys,
+                        "metric_name", "metric_value_bin", "value")
 
 
 def dashboard_product_view(dash: DataFrame, spec: RunSpec) -> DataFrame:
-    return _summary(dash, ["Device", "Device_Type", "Product"], spec)
+    """Means and users per product. A user has one row per horizon, product and metric, so rows are users."""
+    keys = ["Device", "Device_Type", "Product"]
+    groups = dash.groupBy("Product_usage_duration", *keys, "metric_name", "metric_value_bin").agg(
+        F.avg("metric_value").alias("mean"), F.count("userid").alias("users"))
+    return _summary(groups, keys, spec)
 
 
 def dashboard_pack_view(dash: DataFrame, spec: RunSpec) -> DataFrame:
-    return _summary(dash, ["mpc_current", "mpc_type_current"], spec)
+    """Means and users per pack. A user has a row for each product, so rows are added up per user first."""
+    keys = ["mpc_current", "mpc_type_current"]
+    group = ["Product_usage_duration", *keys, "metric_name", "metric_value_bin"]
+    per_user = dash.groupBy(*group, "userid").agg(F.sum("metric_value").alias("total"), F.count("metric_value").alias("n"))
+    groups = per_user.groupBy(*group).agg((F.sum("total") / F.sum("n")).alias("mean"), F.count("userid").alias("users"))
+    return _summary(groups, keys, spec)
 
 
 def _churn_rates(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -63,14 +63,20 @@ def _row_offset(spec: RunSpec) -> F.Column:
     return week_offset("activity_date", spec.as_of)
 
 
+#: Parts over which reads without an article key are spread when reads meet the dimension.
+NULL_KEY_PARTS = 10_000
+
+
 def section_reads(window_hits: DataFrame, dimension: DataFrame, spec: RunSpec) -> DataFrame:
     """Distinct daily reads (user, day, article, product) with their final section."""
     reads = window_hits.select(
         F.col("customer_id").alias("userid"), "activity_date", F.col("content_id").alias("Key"),
         F.col("product").alias("Product"),
     ).distinct()
-    dim = broadcast_if_small(dimension.select("Key", "Section"), "section dimension")
-    matched = reads.join(dim, "Key", "left")
+    dim = broadcast_if_small(dimension.select("Key", "Section", F.lit(0).alias("part")))
+    # Reads without an article match nothing. The second key spreads them, so that a shuffle join has no crowded task.
+    part = F.when(F.col("Key").isNull(), F.pmod(F.xxhash64("userid", "activity_date"), F.lit(NULL_KEY_PARTS))).otherwise(0)
+    matched = reads.withColumn("part", part.cast("int")).join(dim, ["Key", "part"], "left")
     return matched.select(
         "userid", "activity_date",
         week_end("activity_date").alias("period_active"),

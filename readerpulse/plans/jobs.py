@@ -95,8 +95,7 @@ def approx_cohort_percentiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
 
 def approx_metric_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     r = _run(spark, root, as_of, **options)
-    cuts = bands.approx_cohort_percentiles(r.long_metrics, r.spec)
-    return bands.metric_bands(r.long_metrics, cuts)
+    return r.publish("approx_metric_bands", bands.metric_bands(r.long_metrics, r.approx_cuts))
 
 
 # ---- churn -------------------------------------------------------------------

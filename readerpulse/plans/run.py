@@ -131,6 +131,10 @@ class EngagementRun:
     def cuts(self) -> DataFrame:
         return self._keep(bands.cohort_percentiles(self.long_metrics, self.spec), "cohort_percentiles", store=False)
 
+    @cached_property
+    def approx_cuts(self) -> DataFrame:
+        return self._keep(bands.approx_cohort_percentiles(self.long_metrics, self.spec), "approx_cohort_percentiles", store=False)
+
     @cached_property
     def metric_bands(self) -> DataFrame:
         return self._keep(bands.metric_bands(self.long_metrics, self.cuts), "metric_bands")
@@ -181,7 +185,8 @@ class EngagementRun:
 
     @cached_property
     def dashboard(self) -> DataFrame:
-        return self._keep(reports.dashboard_metrics(self.outcome, self.horizon, self.cuts, self.spec), "dashboard")
+        """Not kept: it has a row per user, horizon, product and metric, and each report reads it once."""
+        return reports.dashboard_metrics(self.outcome, self.horizon, self.cuts, self.spec)
 
 
 def as_of_date(value) -> dt.date:

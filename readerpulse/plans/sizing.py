@@ -9,7 +9,6 @@ skewed partitions. The limit is the session setting
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +16,12 @@ MAX_ROWS_CONF = "readerpulse.broadcast.maxRows"
 DEFAULT_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, what: str = "", max_rows: int | None = None) -> DataFrame:
-    """Cache `df`, count it, and mark it for broadcast if it has at most `max_rows` rows."""
-    spark = df.sparkSession
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Count `df` and mark it for broadcast if it has at most `max_rows` rows.
+
+    Pass a table that is stored or cached: counting any other computes it once more.
+    Nothing is cached here, so callers have nothing to release.
+    """
     if max_rows is None:
-        max_rows = int(spark.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    return F.broadcast(cached) if rows <= max_rows else cached
+        max_rows = int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
+    return F.broadcast(df) if df.count() <= max_rows else df
