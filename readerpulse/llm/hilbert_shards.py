@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 BITS = 3
 #: A partition's rows are numbered from its index shifted by this many bits.
 PARTITION_SHIFT = 33
-#: Bytes of a string that place it among others.
-PREFIX_BYTES = 6
 
 
 @lru_cache
@@ -59,11 +57,22 @@ def curve_positions(dimensions: int, bits: int = BITS) -> tuple[int, ...]:
     return tuple(place)
 
 
-def order_number(column: str, kind: str) -> Column:
-    """A double that keeps the order of a number, date or, by its first bytes, string; null stays null."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(column, "utf-8"), 1, PREFIX_BYTES)), 2 * PREFIX_BYTES, "0"), 16, 10).cast("double")
-    return F.col(column).cast("timestamp" if kind == "date" else kind).cast("double")
+def string_cuts(rows: DataFrame, column: str) -> list[str]:
+    """The strings that cut a column into 2^BITS parts of about equal row counts; one that fills several parts leaves out cuts.
+
+    Distinct values are counted and lined up over all tasks, so neither a common
+    start nor a value that many rows share moves the cuts.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    lined_up = counts.repartitionByRange("value").withColumn("task", F.spark_partition_id()).checkpoint()
+    tasks = lined_up.groupBy("task").agg(F.sum("n").alias("in_task"))
+    ahead = (F.sum("in_task").over(W.orderBy("task")) - F.col("in_task")).alias("ahead")
+    ahead = F.broadcast(tasks.select("task", ahead, F.sum("in_task").over(W.partitionBy()).alias("total")))
+    before = F.col("ahead") + F.sum("n").over(W.partitionBy("task").orderBy("value")) - F.col("n")
+    part = F.floor(before * (1 << BITS) / F.col("total")).alias("part")
+    firsts = lined_up.join(ahead, "task").select("value", part).groupBy("part").agg(F.min("value").alias("value")).orderBy("part").collect()
+    later = [[first.value for first in firsts if first.part >= k] for k in range(1, 1 << BITS)]
+    return [values[0] for values in later if values]
 
 
 def assign_shards(documents: DataFrame, dimensions: Sequence[str], shards: int, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,17 +84,17 @@ def assign_shards(documents: DataFrame, dimensions: Sequence[str], shards: int,
     than shards, some shards stay empty. Texts are read once and never shuffled.
     """
     whole = F.coalesce(F.encode(text, "utf-8"), F.lit(b""))
-    kinds = dict(documents.dtypes)
-    numbers = [order_number(d, kinds[d]).alias(f"_place{i}") for i, d in enumerate(dimensions)]
     keep = [F.col(id_column), *(F.col(d) for d in dimensions if d != id_column)]
-    slim = documents.select(*keep, (F.octet_length(whole) + 16).cast("long").alias("size"), F.crc32(whole).alias("text_crc32"), *numbers).checkpoint()
+    slim = documents.select(*keep, (F.octet_length(whole) + 16).cast("long").alias("size"), F.crc32(whole).alias("text_crc32")).checkpoint()
 
+    kinds = dict(documents.dtypes)
+    numbers = {d: F.col(d).cast("timestamp" if kinds[d] == "date" else kinds[d]).cast("double") for d in dimensions if kinds[d] != "string"}
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = slim.agg(*(F.percentile_approx(f"_place{i}", steps).alias(str(i)) for i in range(len(dimensions)))).first()
+    cuts = slim.agg(F.count("*"), *(F.percentile_approx(number, steps).alias(d) for d, number in numbers.items())).first()
     cell = F.lit(0)
-    for i in range(len(dimensions)):
-        above = [F.coalesce(F.col(f"_place{i}") > cut, F.lit(False)).cast("int") for cut in cuts[i] or []]
-        cell = F.shiftleft(cell, BITS) + sum(above, F.lit(0))
+    for d in dimensions:
+        above = [numbers[d] > cut for cut in cuts[d] or []] if d in numbers else [F.col(d) >= cut for cut in string_cuts(slim, d)]
+        cell = F.shiftleft(cell, BITS) + sum((F.coalesce(is_above, F.lit(False)).cast("int") for is_above in above), F.lit(0))
     # The positions are a constant: one string, split when the query is planned.
     positions = F.split(F.lit(",".join(map(str, curve_positions(len(dimensions))))), ",").cast("array<int>")
     order = ["curve", "text_crc32", id_column]
