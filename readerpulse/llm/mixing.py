@@ -24,11 +24,6 @@ BROADCAST_ROWS = 200_000
 BISECTIONS = 50
 
 
-def count_tokens(text: Column | str) -> Column:
-    """Words between ASCII white space: a stand-in for tokens that needs no vocabulary. 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def bisected(low: float, high: float, too_low) -> Column:
     """The point between `low` and `high` where `too_low`, given a column, turns from true to false."""
     def halve(range_: Column, _: Column) -> Column:
@@ -108,19 +103,23 @@ def source_weights(tokens: DataFrame, evenness: float, max_passes: float, budget
     return weighted.select("source", "tokens", "exponent", "weight", due.alias("budget"))
 
 
-def mix(documents: DataFrame, evenness: float, max_passes: float, budget: int | None = None, seed: int = 0, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def mix(documents: DataFrame, evenness: float, max_passes: float, budget: int | None = None, seed: int = 0, id_column: str = "doc_id", source: str = "source", text: str = "text", tokens: Column | None = None) -> DataFrame:
     """The documents of the mix, once per pass in which they appear, with `pass` (from 0), `block_order` and `order`.
 
     Sorted by these three columns the mix reads in blocks of all sources in turn.
+    `tokens` is the number of tokens of a document. Without it, UTF-8 bytes of the text stand in
+    for tokens, in all amounts: unlike words, they also measure languages written without spaces.
+
     See `source_weights` for the weights. Null and empty sources are one source; a
     source without tokens is taken once. The document at which a budget ends is taken
     whole, with any other row of the same id. Columns of these names are replaced.
     """
     documents = documents.drop("pass", "block_order", "order")
     origin, dealt = F.coalesce(F.col(source), F.lit("")).alias("_source"), F.xxhash64(id_column, F.lit(seed)).alias("_dealt")
-    slim = documents.select(origin, dealt, count_tokens(text).alias("_tokens")).checkpoint()
-    tokens = slim.groupBy(F.col("_source").alias("source")).agg(F.sum("_tokens").alias("tokens"))
-    weights = source_weights(tokens, evenness, max_passes, budget)
+    amount = F.octet_length(text) if tokens is None else tokens
+    slim = documents.select(origin, dealt, F.coalesce(amount, F.lit(0)).cast("long").alias("_tokens")).checkpoint()
+    amounts = slim.groupBy(F.col("_source").alias("source")).agg(F.sum("_tokens").alias("tokens"))
+    weights = source_weights(amounts, evenness, max_passes, budget)
     share = F.col("tokens") / F.sum("tokens").over(W.partitionBy())
     sources = weights.select(
         F.col("source").alias("_source"),
