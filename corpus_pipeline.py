@@ -3,7 +3,8 @@
 `STAGES` lists the steps in order. Each takes the session, the documents that
 the step before it left, and the folder of the input tables; all but the last
 return documents with unchanged columns. `run` applies them and writes each
-result to shared storage, so that a failure costs one step at most.
+result to shared storage. Given the same store again, a run that was stopped
+goes on after its last finished step.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from readerpulse.llm import byte_bpe, mixing, quality_ledger, secret_scan, simha
 from readerpulse.llm.cells import attach
 from readerpulse.llm.jobs import EVENNESS, MAX_PASSES, POLICY, rank_file
 from readerpulse.llm.session import prepare
+from readerpulse.sources.versions import Files
 
 
 #: The columns that stages read and change. All others pass through as they are.
@@ -92,11 +94,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to `documents` in the folder. Results of the steps are left below the checkpoint folder."""
-    store = f"{prepare(spark).sparkContext.getCheckpointDir()}/corpus-{uuid4().hex}"
+def run(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to `documents` in the folder.
+
+    Results of the steps are left in `store`, a folder for this input alone, and
+    those found there are used again. Without one, they go to a new folder below
+    the checkpoint folder. Delete the store when the tokens are no longer needed.
+    """
+    store = store or f"{prepare(spark).sparkContext.getCheckpointDir()}/corpus-{uuid4().hex}"
+    files = Files(spark)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, documents, folder).write.parquet(f"{store}/{number}")
-        documents = spark.read.parquet(f"{store}/{number}")
+        # A step that was stopped has no such file. Its folder is left alone, and the step gets a new one.
+        done = [name for name in files.names(f"{store}/{number}") if "_SUCCESS" in files.names(f"{store}/{number}/{name}")]
+        result = f"{store}/{number}/{done[0] if done else uuid4().hex}"
+        if not done:
+            stage(spark, documents, folder).write.parquet(result)
+        documents = spark.read.parquet(result)
     return documents
