@@ -3,8 +3,9 @@
 Two copies of a licence differ in case, punctuation, line breaks, spelling and
 the copyright line, not in wording. `canonical` removes those differences, so
 that a text can be looked up as a whole among the digests of known licences,
-with a hash join. Looked up are each document and each of its lines, because
-most documents carry a one-line notice only.
+with a hash join. Looked up are each document, each of its lines, because most
+documents carry a one-line notice only, and each block of comment lines, where
+source code carries its licence.
 """
 
 from __future__ import annotations
@@ -138,6 +139,8 @@ For more information, please refer to <https://unlicense.org/>
 ANCHORS = ("licen", "permission", "redistribution", "released", "distributed", "apache", "mozilla", "creative", "gnu", "mpl", "cc0", "cc")
 #: Anchors that many words hold, and how they look as words of their own.
 WORDS = {"cc": "cc(?![a-z0-9])(?<![a-z0-9]cc)"}
+#: How a comment line begins in common programming languages, or goes on within a block comment.
+COMMENT = r"^\s*(?:#|//|/?\*|;|--|%)"
 #: Spellings that count as equal, as pattern and replacement, on lower-case text with single spaces.
 SPELLINGS = (
     (r"\blicence", "license"),
@@ -207,16 +210,38 @@ def known_licences(spark: SparkSession, texts: dict[str, str] = TEXTS) -> DataFr
     return known.select("licence", F.sha2("known", 256).alias("digest"), anchor(F.col("known")).alias("anchor")).distinct()
 
 
+def comment_blocks(lines: Column) -> Column:
+    """Array of (`line`, `unit`): the number of its first line, from 1, and the text of each run of two or more comment lines that leaves other lines over."""
+    marked = F.transform(lines, lambda line: F.regexp_like(line, F.lit(COMMENT)))
+    numbers = F.sequence(F.lit(1), F.size(lines))
+
+    def is_comment(number: Column) -> Column:
+        return F.coalesce(F.get(marked, number - 1), F.lit(False))
+
+    firsts = F.filter(numbers, lambda n: is_comment(n) & ~is_comment(n - 1))
+    lasts = F.filter(numbers, lambda n: is_comment(n) & ~is_comment(n + 1))
+    lengths = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last - first + 1).alias("length")))
+    blocks = F.filter(lengths, lambda b: (b["length"] > 1) & (b["length"] < F.size(lines)))
+    return F.transform(blocks, lambda b: F.struct(b["first"].alias("line"), F.array_join(F.slice(lines, b["first"], b["length"]), "\n").alias("unit")))
+
+
 def find_licences(documents: DataFrame, licences: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document or line that is a known licence wording: id, `line` (from 1; 0 for the whole document) and `licence`.
+    """One row per document, line or comment block that is a known licence wording: id, `line` (from 1, the first of a block; 0 for the whole document) and `licence`.
 
     A document of one line is reported as a document. Null and empty texts have
-    no licence. Repeated rows are reported once each. Only texts and lines with an
-    anchor of some licence are digested.
+    no licence. Repeated rows are reported once each. Only what has an anchor of
+    some licence is digested.
     """
     anchors = [row.anchor for row in licences.select("anchor").distinct().collect()]
-    lines = F.split(text, "\n")
-    units = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text)), lines)).otherwise(lines)
-    candidates = documents.where(holds_any(text, anchors)).select(id_column, F.posexplode(units).alias("line", "_unit")).where(holds_any("_unit", anchors))
-    digests = candidates.select(id_column, "line", F.sha2(canonical("_unit"), 256).alias("digest"))
-    return digests.join(licences.select("licence", "digest"), "digest").select(id_column, "line", "licence")
+    likely = documents.where(holds_any(text, anchors)).select(F.col(id_column), F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"), F.split(text, "\n").alias("_lines"))
+
+    def unit(line: Column, of: Column) -> Column:
+        return F.struct(line.cast("int").alias("line"), of.alias("unit"))
+
+    whole = F.array(unit(F.lit(0), F.col("_text")))
+    lines = F.transform("_lines", lambda line, at: unit(at + 1, line))
+    units = F.when(F.size("_lines") > 1, F.concat(whole, lines, comment_blocks(F.col("_lines")))).otherwise(whole)
+    candidates = likely.select(id_column, "_row", F.inline(units)).where(holds_any("unit", anchors))
+    digests = candidates.select(id_column, "_row", "line", F.sha2(canonical("unit"), 256).alias("digest"))
+    # A block and its first line may both name the licence.
+    return digests.join(licences.select("licence", "digest"), "digest").dropDuplicates(["_row", "line", "licence"]).select(id_column, "line", "licence")
