@@ -236,7 +236,6 @@ def session_partials(batch: DataFrame) -> dict[str, DataFrame]:
         "counts": rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("hits"), F.min("hit_ts").alias("first_ts"), F.max("hit_ts").alias("last_ts"),
             F.count(F.when(known_product("product", LOWER_KNOWN), 1)).alias("known_hits")),
-        "days": rows.select(*keys).distinct(),
         "products": rows.where(F.col("product").isNotNull()).select(*keys, "product").distinct(),
     }
 
@@ -245,14 +244,14 @@ def merge_sessions(read: Callable[[str], DataFrame]) -> DataFrame:
     keys = ["customer_id", "session_id"]
     counts = read("counts").groupBy(*keys).agg(
         F.sum("hits").cast("long").alias("hits"), F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"), F.sum("known_hits").cast("long").alias("known_hits"))
-    days = read("days").groupBy(*keys).agg(F.count_distinct("activity_date").cast("long").alias("days"))
+        F.max("last_ts").alias("last_ts"), F.sum("known_hits").cast("long").alias("known_hits"),
+        F.count_distinct("activity_date").cast("long").alias("days"))
     products = read("products").groupBy(*keys).agg(
         F.count_distinct("product").cast("long").alias("products"))
     span = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000)).cast("long")
-    return (counts.join(days, keys, "left").join(products, keys, "left")
+    return (counts.join(products, keys, "left")
             .select(F.col("customer_id").alias("userid"), "session_id", "hits", "first_ts", "last_ts",
-                    span.alias("duration_secs"), F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+                    span.alias("duration_secs"), "days",
                     F.coalesce("products", F.lit(0)).cast("long").alias("products"), "known_hits"))
 
 

@@ -21,3 +21,10 @@ def test_many_batches_leave_few_files(spark, scratch_dir, monkeypatch):
     found = {(r.activity_date, r.readers, r.hits) for r in live.merge_articles(lambda part: store.read(f"p_{part}")).collect()}
     assert found == {(day(10), 3, 10), (day(11), 1, 9), (day(12), 1, 1)}
     assert store.read("p_counts", [day(10)]).agg(F.count("*")).first()[0] < 4
+
+
+def test_days_of_a_resumed_visit_come_from_its_counts(spark):
+    batch = hits_df(spark, [hit(user="U1", date=day(10)), hit(user="U1", date=day(10)), hit(user="U1", date=day(12))])
+    parts = live.session_partials(batch)
+    assert set(parts) == {"counts", "products"}
+    assert [(r.hits, r.days, r.products) for r in live.merge_sessions(parts.get).collect()] == [(3, 2, 1)]
