@@ -126,7 +126,11 @@ class PartialsSink:
 
 def run_partials(spark: SparkSession, landing: str, stream: DataFrame, name: str, day: str,
                  partials: Callable[[DataFrame], dict[str, DataFrame]], store: TableStore | None = None) -> Callable[[str], DataFrame]:
-    """Take up all that has arrived; return a function that reads a table of partials."""
+    """Take up all that has arrived; return a function that reads a table of partials.
+
+    Every column of `stream` is read and kept for the time of a batch, so it should have
+    only those that `partials` counts.
+    """
     store = store or TableStore(spark)
     tables = f"{name}_partials"
     q = (stream.writeStream.foreachBatch(PartialsSink(store, tables, day, partials))
@@ -201,7 +205,8 @@ def merge_daily_users(read: Callable[[str], DataFrame]) -> DataFrame:
 
 def stream_daily_active_users(spark: SparkSession, landing: str, name: str = "stream_daily_users",
                               files_per_trigger: int = 1) -> DataFrame:
-    read = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, "activity_date", daily_users_partials)
+    hits = _known(hits_stream(spark, landing, files_per_trigger)).select("activity_date", "product", "customer_id", "session_id")
+    read = run_partials(spark, landing, hits, name, "activity_date", daily_users_partials)
     return merge_daily_users(read)
 
 
