@@ -173,7 +173,8 @@ def merge_weekly_usage(read: Callable[[str], DataFrame]) -> DataFrame:
 
 def stream_weekly_usage(spark: SparkSession, landing: str, name: str = "stream_weekly_usage",
                         files_per_trigger: int = 1) -> DataFrame:
-    read = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, "period_active", weekly_usage_partials)
+    hits = _known(hits_stream(spark, landing, files_per_trigger)).select("customer_id", "activity_date", "session_id", "event_type", "time_spent_secs")
+    read = run_partials(spark, landing, hits, name, "period_active", weekly_usage_partials)
     return merge_weekly_usage(read)
 
 
