@@ -231,7 +231,8 @@ def merge_articles(read: Callable[[str], DataFrame]) -> DataFrame:
 
 def stream_article_reads(spark: SparkSession, landing: str, name: str = "stream_article_reads",
                          files_per_trigger: int = 1) -> DataFrame:
-    read = run_partials(spark, landing, _known(hits_stream(spark, landing, files_per_trigger)), name, "activity_date", article_partials)
+    hits = _known(hits_stream(spark, landing, files_per_trigger)).select("activity_date", "content_id", "customer_id", "event_type")
+    read = run_partials(spark, landing, hits, name, "activity_date", article_partials)
     return merge_articles(read)
 
 
@@ -263,7 +264,8 @@ def merge_sessions(read: Callable[[str], DataFrame]) -> DataFrame:
 
 def stream_session_summary(spark: SparkSession, landing: str, name: str = "stream_sessions",
                            files_per_trigger: int = 1) -> DataFrame:
-    read = run_partials(spark, landing, hits_stream(spark, landing, files_per_trigger), name, "activity_date", session_partials)
+    hits = hits_stream(spark, landing, files_per_trigger).select("customer_id", "session_id", "activity_date", "product", "hit_ts")
+    read = run_partials(spark, landing, hits, name, "activity_date", session_partials)
     return merge_sessions(read)
 
 

@@ -34,6 +34,8 @@ def test_days_of_a_resumed_visit_come_from_its_counts(spark):
 @pytest.mark.parametrize(("stream", "found", "columns"), [
     (live.stream_daily_active_users, 4, {"activity_date", "product", "customer_id", "session_id"}),
     (live.stream_weekly_usage, 2, {"customer_id", "activity_date", "session_id", "event_type", "time_spent_secs"}),
+    (live.stream_article_reads, 2, {"activity_date", "content_id", "customer_id", "event_type"}),
+    (live.stream_session_summary, 2, {"customer_id", "session_id", "activity_date", "product", "hit_ts"}),
 ])
 def test_batches_hold_only_the_columns_that_are_counted(spark, scratch_dir, monkeypatch, stream, found, columns):
     taken = []
