@@ -16,10 +16,11 @@ import os
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -29,11 +30,12 @@ from tokenizers import Tokenizer
 SIZES = (2048, 1024, 512, 256)
 #: Tokens of a step group.
 STEP_TOKENS = 16 * SIZES[0]
-#: Stretches between spaces whose ids a worker keeps, and the longest it keeps.
-KEPT, KEPT_LENGTH = 1_000_000, 40
-SIGNS = ".,;:!?#$%&*"
-#: Texts encoded at once.
-ENCODED_ROWS = 200
+#: Bytes of stretches between spaces, and of their ids, that a worker keeps.
+KEPT_BYTES = 48 << 20
+#: Where signs follow a word.
+SIGNED = r"([0-9A-Za-z])([.,;:!?#$%&*])"
+#: Unknown words, and texts, encoded at once.
+JOINED_WORDS, ENCODED_ROWS = 1000, 1000
 PLACES = ("start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_group")
 
 
@@ -44,42 +46,67 @@ def read_tokenizer(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(description: str) -> Callable[[list[str]], list[np.ndarray]]:
+def encoder(description: str) -> Callable[[list[str] | pa.Array], list[np.ndarray]]:
     """A worker's function from texts to ids, equal to the tokenizer's own, without special tokens.
 
     The tokenizer must drop white space and part words from the signs behind them,
     so that a text's ids are those of the stretches between its spaces in turn. Most
-    of these come again and again.
+    of these come again and again, so each is looked up once for all texts of a call.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Each core has a task of its own.
-    tokenizer, known = Tokenizer.from_str(description), {}
+    tokenizer = Tokenizer.from_str(description)
+    # Known stretches, the ids of all of them in a row, and where those of each start.
+    known, ids, starts = nothing = pa.array([], pa.string()), np.array([], dtype="<u4"), np.array([0])
     lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        if len(known) > KEPT:
-            known.clear()
-        parts, found, new = [], [], set()
-        for text in texts:
-            if lowers and "<|" not in text:  # Special tokens are told apart by case.
-                text = text.encode().lower().decode()
-            parts.append(text.replace("\n", " ").split(" "))
-            ids = list(map(known.get, parts[-1]))
-            try:
-                found.append(b"".join(ids))
-            except TypeError:
-                found.append(None)
-                new.update(p for p, i in zip(parts[-1], ids, strict=True) if i is None)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)  # Ids that end a word.
+    last[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def each(parts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def together(words: list[str]) -> list[bytes]:
+        """Ids of words of plain letters, which are encoded as one text and told apart by their ends."""
+        ids = np.array(tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        ends = (np.flatnonzero(last[ids]) + 1) * ids.itemsize
+        if len(ends) != len(words):
+            return each(words)
+        joined = ids.tobytes()
+        return [joined[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def learn(words: list[str]) -> list[bytes]:
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        others = [w for w in words if not (w.isascii() and w.isalpha())]
+        found = dict(zip(others, each(others), strict=True))
+        for at in range(0, len(plain), JOINED_WORDS):
+            some = plain[at : at + JOINED_WORDS]
+            found.update(zip(some, together(some), strict=True))
+        return [found[w] for w in words]
+
+    def encode(texts: list[str] | pa.Array) -> list[np.ndarray]:
+        nonlocal known, ids, starts
+        if known.nbytes + ids.nbytes > KEPT_BYTES:
+            known, ids, starts = nothing
+        texts = pa.array(texts, pa.string()) if isinstance(texts, list) else texts.cast(pa.string())
+        if lowers:  # Special tokens are told apart by case.
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         # A word is mostly known without the signs behind it.
-        signed = {p: (word, p[len(word) :]) for p in new if (word := p.rstrip(SIGNS)) != p and word[-1:].isascii() and word[-1:].isalnum()}
-        unknown = list((new - signed.keys()).union(*signed.values()) - known.keys())
-        encoded = tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        known.update(zip(unknown, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded), strict=True))
-        known.update((p, known[word] + known[signs]) for p, (word, signs) in signed.items())
-        ids = [b"".join(map(known.__getitem__, p)) if f is None else f for p, f in zip(parts, found, strict=True)]
-        for part in (*unknown, *signed):
-            if len(part) > KEPT_LENGTH:
-                del known[part]
-        return [np.frombuffer(i, dtype="<u4") for i in ids]
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), SIGNED, r"\1 \2")
+        stretches = pc.split_pattern(texts, " ")
+        coded = stretches.flatten().dictionary_encode()
+        found = pc.index_in(coded.dictionary, value_set=known)
+        new, places = coded.dictionary.filter(found.is_null()), found.fill_null(-1).to_numpy().copy()
+        if len(new):
+            places[places < 0] = np.arange(len(known), len(known) + len(new))
+            learned = learn(new.to_pylist())
+            known, ids = pa.concat_arrays([known, new]), np.concatenate([ids, np.frombuffer(b"".join(learned), dtype="<u4")])
+            starts = np.concatenate([starts, starts[-1] + np.cumsum([len(i) // 4 for i in learned])])
+        # Put the ids of all stretches in a row.
+        places = places[coded.indices.to_numpy()]
+        first, lengths = starts[places], starts[places + 1] - starts[places]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        row = ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
+        return [row[start:end] for start, end in pairwise(ends[stretches.offsets.to_numpy()].tolist())]
 
     return encode
 
@@ -109,8 +136,8 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, keep: tuple[str, ...
             fields = batch.columns[:-1]
             arrow_types = [c.type for c in fields]
             for at in range(0, batch.num_rows, ENCODED_ROWS):
-                texts = batch.columns[-1].slice(at, ENCODED_ROWS).to_pylist()
-                for row, ids in enumerate(encode([t or "" for t in texts]), at):
+                texts = pc.fill_null(batch.columns[-1].slice(at, ENCODED_ROWS), "")
+                for row, ids in enumerate(encode(texts), at):
                     packer.add([c[row] for c in fields], np.append(ids, end))
             packer.fill()
             yield from rows(packer.take(), arrow_types)

@@ -35,6 +35,14 @@ def test_ids_equal_the_tokenizers(tokenizer, own, text):
     assert packing.encoder(tokenizer)([text])[0].tolist() == own.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_stay_right_when_known_words_are_dropped(tokenizer, own, monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_BYTES", 100)
+    encode = packing.encoder(tokenizer)
+    for k in range(3):
+        texts = ["", *[f"Word{'abcdefgh'[i % 8] * (i % 50)} again, {i * k}." for i in range(1500)], "one two"]
+        assert [ids.tolist() for ids in encode(texts)] == [own.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def checked(rows, documents):
     """Put documents together from their pieces, and check the windows. `rows` are dicts."""
     windows, texts, groups = defaultdict(list), defaultdict(dict), defaultdict(dict)
