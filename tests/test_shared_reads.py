@@ -1,12 +1,12 @@
-"""Section counts: how often rows are moved, and what runs of several dates share."""
+"""How often rows are read, copied and moved, and what runs of several dates share."""
 
 import datetime as dt
 
-from readerpulse.operators import sections
+from readerpulse.operators import churn, sections, usage
 from readerpulse.plans.run import EngagementRun
 from readerpulse.spec import RunSpec
 
-from .builders import AS_OF, day, hit, hits_df
+from .builders import AS_OF, account, accounts_df, day, hit, hits_df
 from .conftest import data_dir
 
 
@@ -29,3 +29,21 @@ def test_runs_of_several_weeks_share_their_daily_reads(spark):
         assert run.daily_reads.exceptAll(alone).isEmpty() and alone.exceptAll(run.daily_reads).isEmpty()
     for run in shared:
         run.release()
+
+
+def test_visits_are_summed_before_they_are_copied_for_all_products(spark):
+    spec = RunSpec(as_of=AS_OF)
+    hits = hits_df(spark, [hit(session="s1"), hit(session="s1", product="Brackwater iPhone App"), hit(session="s2", secs=None), hit(session=None)])
+    weekly = usage.weekly_activity(usage.scan_event_window(hits, spec), spec)
+    plan = weekly._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Expand")[1]
+    assert {r.Product: (r.events, r.sessions, r.views, r.dwell_secs) for r in weekly.collect()} == {
+        "Brackwater Web": (3, 2, 3, 60), "Brackwater iPhone App": (1, 1, 1, 30), "All": (4, 2, 4, 90)}
+
+
+def test_outcomes_sort_contracts_not_daily_snapshots(spark):
+    accounts = accounts_df(spark, [account(date=day(n)) for n in (3, 10, 11)] + [account(date=day(12), mpc="MP02", start="2024-01-01")])
+    outcome = churn.horizon_outcome(accounts, RunSpec(as_of=AS_OF))
+    plan = outcome._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan.split("Exchange")[-1]
+    assert {(r.mpc_current, str(r.contract_start_date), r.outcome_churn) for r in outcome.collect()} == {("MP02", "2025-03-02", 0)}
