@@ -3,6 +3,7 @@
 import datetime as dt
 
 from readerpulse.operators import churn, sections, usage
+from readerpulse.plans import pipeline
 from readerpulse.plans.run import EngagementRun
 from readerpulse.spec import RunSpec
 
@@ -47,3 +48,10 @@ def test_outcomes_sort_contracts_not_daily_snapshots(spark):
     plan = outcome._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan.split("Exchange")[-1]
     assert {(r.mpc_current, str(r.contract_start_date), r.outcome_churn) for r in outcome.collect()} == {("MP02", "2025-03-02", 0)}
+
+
+def test_publishing_a_history_leaves_nothing_cached(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    pipeline.engagement_rollup_history(spark, f"{data_dir()}/sf0.001", names=pipeline.TableNames(engagement_history="history_of_one_run"))
+    assert set(cached()) <= before
