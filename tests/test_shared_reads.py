@@ -32,6 +32,33 @@ def test_runs_of_several_weeks_share_their_daily_reads(spark):
         run.release()
 
 
+def test_runs_of_several_arrival_times_share_one_scan(spark):
+    """Late hits here add to a visit, repeat a read of the same article, and bring a new user, article and a read without one."""
+    late = dt.datetime(2026, 3, 2, 0, 0)
+    rows = [hit(), hit(loaded_ts=late), hit(content="a2", loaded_ts=late), hit(content=None), hit(content=None, product="Brackwater iPhone App", loaded_ts=late),
+            hit(user="U2", date=day(30), loaded_ts=late), hit(user="U2", date=day(40), loaded_ts=dt.datetime(2026, 2, 20))]
+    root = f"{data_dir()}/sf0.001"
+    cutoffs = [AS_OF, None, dt.date(2026, 2, 21)]
+    inputs = EngagementRun.open(spark, root)
+    inputs.hits = hits_df(spark, rows)
+    inputs.dimension = spark.createDataFrame([("a1", "News"), ("a1", "World"), ("a2", "News")], "Key string, Section string")
+    for cutoff, run in zip(cutoffs, inputs.by_arrival(cutoffs), strict=True):
+        alone = EngagementRun.open(spark, root, loaded_before=cutoff)
+        alone.hits = inputs.hits if cutoff is None else inputs.hits.where(f"loaded_ts < '{cutoff} 00:00:00'")
+        alone.dimension = inputs.dimension
+        for name in ("activity", "horizon", "daily_sections_wide", "horizon_sections"):
+            ours, theirs = getattr(run, name), getattr(alone, name)
+            assert sorted(map(str, ours.collect())) == sorted(map(str, theirs.collect())) != [], (cutoff, name)
+        for shared in (run.activity, run.daily_sections):
+            plan = shared._jdf.queryExecution().optimizedPlan().toString()
+            assert "InMemoryRelation" in plan
+        above = run.activity._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert "Exchange" not in above
+        run.release()
+        alone.release()
+    inputs.release()
+
+
 def test_visits_are_summed_before_they_are_copied_for_all_products(spark):
     spec = RunSpec(as_of=AS_OF)
     hits = hits_df(spark, [hit(session="s1"), hit(session="s1", product="Brackwater iPhone App"), hit(session="s2", secs=None), hit(session=None)])
